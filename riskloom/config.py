@@ -68,3 +68,14 @@ def job_folder(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named input table inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    Cuts the lineage of an intermediate table that later steps scan several
+    times, and survives the loss of the executors that computed it.
+    """
+    path = job_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
