@@ -29,6 +29,9 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     Spark can coalesce small shuffles and split skewed partitions at run time.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # One-hot column names carry category text as written, so names that
+    # differ only in case must stay distinct.
+    spark.conf.set("spark.sql.caseSensitive", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
