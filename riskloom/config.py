@@ -82,3 +82,16 @@ def materialize(spark: SparkSession, df, name: str):
     path = job_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Rows per task for model-fitting inputs: iterative fits run one short job per
+# step, so small inputs are packed into few tasks and large ones keep theirs.
+ROWS_PER_TASK = 200_000
+
+
+def sized_partitions(df, rows: int, rows_per_task: int = ROWS_PER_TASK):
+    """Coalesce ``df`` to about ``rows / rows_per_task`` partitions when it has more."""
+    target = max(1, -(-rows // rows_per_task))
+    if df.rdd.getNumPartitions() > target:
+        return df.coalesce(target)
+    return df
