@@ -9,6 +9,7 @@ approximate as with ``randomSplit`` or ``sampleBy``.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +33,9 @@ def train_quotas(counts: dict[int, int], test_share: float) -> dict[int, int]:
     for c, m in counts.items():
         if m < 2:
             raise ValueError(f"class {c} has {m} row(s); a stratified split needs at least two per class")
-    test = math.ceil(round(test_share * n, 9))
+    test = math.ceil(Fraction(str(test_share)) * n)
     train = n - test
-    exact = {c: train * m / n for c, m in counts.items()}
+    exact = {c: Fraction(train * m, n) for c, m in counts.items()}
     quotas = {c: math.floor(v) for c, v in exact.items()}
     left = train - sum(quotas.values())
     order = sorted(exact, key=lambda c: (-(exact[c] - quotas[c]), c))

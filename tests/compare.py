@@ -22,6 +22,8 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) == 1):
+        return tuple(None if x is None else float(x) for x in list(v))
     if isinstance(v, float) and math.isnan(v):
         return None
     if not isinstance(v, (str, bytes, list, tuple, dict)) and not hasattr(v, "__len__"):
@@ -63,7 +65,11 @@ def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: fl
     assert len(a) == len(b), f"{len(a)} rows against {len(b)}"
     for ra, rb in zip(a, b):
         for c, va, vb in zip(cols, ra, rb):
-            if isinstance(va, float) or isinstance(vb, float):
+            if isinstance(va, tuple) and isinstance(vb, tuple):
+                assert len(va) == len(vb), (c, ra, rb)
+                for xa, xb in zip(va, vb):
+                    assert math.isclose(xa, xb, rel_tol=rel, abs_tol=abs_tol), (c, ra, rb)
+            elif isinstance(va, float) or isinstance(vb, float):
                 if va is None or vb is None:
                     assert va is None and vb is None, (c, ra, rb)
                 else:
