@@ -38,8 +38,12 @@ from riskloom.sources.tables import MissingTableError
 # Penalties searched when tuning logistic regression, in preference order for ties.
 DEFAULT_C_GRID = (0.01, 0.1, 1.0, 10.0)
 
-# Boosted-tree settings: trees, depth, learning rate.
-BOOSTED_TREES = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.3}
+# Boosted-tree settings: 100 trees, depth 6, learning rate 0.3, as in common
+# gradient-boosting defaults. Leaves need at least 4 rows, the count form of a
+# minimum hessian weight of 1 under logistic loss (each row weighs at most
+# 0.25), and features are cut into 256 histogram bins. Without the leaf floor
+# MLlib's trees memorise small training sets and rank hold-out rows poorly.
+BOOSTED_TREES = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.3, "minInstancesPerNode": 4, "maxBins": 256}
 
 
 def linear_probability(features: list[str], weights: list[float], intercept: float) -> Column:
