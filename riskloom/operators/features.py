@@ -185,6 +185,14 @@ class CustomerFeatureModel(Model, _FeatureParams, DefaultParamsReadable, Default
         key = self.getOrDefault(self.keyColumn)
         return dataset.select(F.col(key), *self.scaled_columns(), *self.one_hot_columns())
 
+    def transform_with(self, dataset: DataFrame, carry: dict[str, str], one_hot: bool = True) -> DataFrame:
+        """The feature row plus input columns carried under new names ({input: name})."""
+        key = self.getOrDefault(self.keyColumn)
+        return dataset.select(
+            F.col(key), *self.scaled_columns(), *(self.one_hot_columns() if one_hot else []),
+            *[F.col(src).alias(dst) for src, dst in carry.items()],
+        )
+
     def transform_numeric(self, dataset: DataFrame) -> DataFrame:
         """Only the six scaled numeric columns, keyed by customer."""
         return dataset.select(F.col(self.getOrDefault(self.keyColumn)), *self.scaled_columns())

@@ -49,9 +49,11 @@ def classify_payments(payments: DataFrame) -> DataFrame:
 
 def accepted_payments(payments: DataFrame) -> DataFrame:
     """Rows that may enter customer features, typed and with ``event_time``."""
+    # A plain conjunction lets the scan skip rows without a customer.
+    keep = F.col("CustomerId").isNotNull() & ~is_malformed_time(F.col("TransactionStartTime"))
     return (
-        classify_payments(payments)
-        .filter(F.col("reason").isNull())
+        nan_to_null(payments.filter(keep), MONEY_COLUMNS)
+        .withColumn("event_time", parse_event_time(F.col("TransactionStartTime")))
         .select(*PAYMENT_COLUMNS, "event_time")
     )
 

@@ -126,7 +126,10 @@ def score_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
     )
 
 
-def score_rows(rows: DataFrame, model: RiskModel, key: str = "CustomerId") -> DataFrame:
-    """Score feature rows (one column per model feature; nulls count as 0.0)."""
+def score_rows(rows: DataFrame, model: RiskModel, key: str = "CustomerId", keep: list[str] | None = None) -> DataFrame:
+    """Score feature rows (one column per model feature; nulls count as 0.0).
+
+    ``keep`` names input columns passed through next to the key.
+    """
     scored = model.score(rows)
-    return scored.select(key, *risk_columns(model))
+    return scored.select(key, *(keep or []), *risk_columns(model))

@@ -18,7 +18,6 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -60,16 +59,20 @@ ROWS_PER_PARTITION = 500_000
 
 
 def segment_points(df: DataFrame, key: str = "CustomerId", columns: list[str] = SEGMENT_FEATURES,
-                   partitions: int | None = None) -> DataFrame:
-    """Key plus a ``features`` vector, laid out by key hash and sorted within partitions.
+                   partitions: int | None = None, carry: list[str] | None = None) -> DataFrame:
+    """Key, a ``features`` vector and any ``carry`` columns, laid out by key hash
+    and sorted within partitions.
 
     The layout depends only on the set of rows, so seeded fits do not depend
-    on the order rows arrived in.
+    on the order rows arrived in. Carried columns ride along so later steps
+    need no join back to the customer table.
     """
-    rows = complete_rows(df.select(key, *columns), columns)
+    extra = [c for c in (carry or []) if c not in (key, *columns)]
+    rows = complete_rows(df.select(key, *columns, *extra), columns)
     n = partitions or max(1, -(-rows.count() // ROWS_PER_PARTITION))
     assembled = VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="error").transform(rows)
-    return assembled.select(key, "features").repartition(n, key).sortWithinPartitions(key)
+    return assembled.select(key, "features", *extra, *[c for c in columns if c in (carry or [])]) \
+        .repartition(n, key).sortWithinPartitions(key)
 
 
 def kmeans_restarts(
@@ -81,19 +84,16 @@ def kmeans_restarts(
 ) -> list[Restart]:
     """One k-means fit per seed, run to a fixed point (tol 0) or ``max_iter``.
 
-    ``points`` must hold a ``features`` vector column (see ``segment_points``).
+    ``points`` must hold a ``features`` vector column (see ``segment_points``)
+    and should be persisted by the caller, since every iteration scans it.
     """
-    data = points.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        def fit(seed: int) -> Restart:
-            model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(data)
-            s = model.summary
-            return Restart(seed, model, float(s.trainingCost), list(s.clusterSizes), int(s.numIter))
-
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(seeds)))) as pool:
-            runs = list(pool.map(fit, list(seeds)))
-    finally:
-        data.unpersist()
+    def fit(seed: int) -> Restart:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(points)
+        s = model.summary
+        return Restart(seed, model, float(s.trainingCost), list(s.clusterSizes), int(s.numIter))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(seeds)))) as pool:
+        runs = list(pool.map(fit, list(seeds)))
     for r in runs:
         log.info("k-means seed %d: cost %.6f, sizes %s, %d iterations", r.seed, r.cost, r.sizes, r.iterations)
     return runs
@@ -111,9 +111,22 @@ def restart_costs(spark, runs: list[Restart]) -> DataFrame:
     return spark.createDataFrame(rows, "seed int, cost double, smallest bigint, kept boolean")
 
 
-def assign_segments(model: KMeansModel, points: DataFrame, key: str = "CustomerId") -> DataFrame:
-    """Nearest-centre segment of every point: (key, cluster)."""
-    return model.transform(points).select(key, F.col("prediction").cast("int").alias("cluster"))
+def assign_segments(model: KMeansModel, points: DataFrame, key: str = "CustomerId",
+                    carry: list[str] | None = None) -> DataFrame:
+    """Nearest-centre segment of every point: (key, cluster, carried columns)."""
+    return model.transform(points).select(key, F.col("prediction").cast("int").alias("cluster"), *(carry or []))
+
+
+def carried_profile(assigned: DataFrame, raw: dict[str, str]) -> DataFrame:
+    """Segment profile from unscaled columns carried on the assignments (no join).
+
+    ``raw`` maps each profile column to the carried column holding its
+    unscaled value.
+    """
+    return assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("customers"),
+        *[F.avg(F.col(raw[c]).cast("double")).alias(c) for c in PROFILE_COLUMNS],
+    )
 
 
 def assign_nearest(df: DataFrame, centres: list[list[float]], columns: list[str] = SEGMENT_FEATURES,

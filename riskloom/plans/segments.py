@@ -6,9 +6,11 @@ import datetime as _dt
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.config import DEFAULT_SNAPSHOT, job_folder
+from riskloom.config import DEFAULT_SNAPSHOT, job_folder, materialize
 from riskloom.operators import segments
 from riskloom.plans import features
 from riskloom.sources.tables import read_table, write_table
@@ -16,30 +18,52 @@ from riskloom.sources.tables import read_table, write_table
 log = logging.getLogger(__name__)
 
 
-def _segment(spark: SparkSession, scaled: DataFrame, unscaled: DataFrame, seeds=segments.DEFAULT_SEEDS,
-             max_iter: int = segments.DEFAULT_MAX_ITER):
-    points = segments.segment_points(scaled)
+# Unscaled profile columns carried next to the scaled features.
+RAW = {c: f"raw_{c}" for c in segments.PROFILE_COLUMNS}
+
+
+def _segment(wide: DataFrame, seeds=segments.DEFAULT_SEEDS, max_iter: int = segments.DEFAULT_MAX_ITER):
+    """Cluster a feature table that carries its raw profile columns.
+
+    Returns the restarts, the assignments (every input column plus
+    ``cluster``) and the ranked k-row profile. The only shuffle of
+    customer rows is the deterministic layout of the k-means input.
+    """
+    carry = [c for c in wide.columns if c != "CustomerId"]
+    points = segments.segment_points(wide, carry=carry).persist(StorageLevel.MEMORY_AND_DISK)
     runs = segments.kmeans_restarts(points, seeds=seeds, max_iter=max_iter)
     best = segments.best_restart(runs)
-    assigned = segments.assign_segments(best.model, points)
-    ranked = segments.rank_segments(segments.segment_profile(assigned, unscaled))
-    return runs, assigned, ranked
+    assigned = segments.assign_segments(best.model, points, carry=carry)
+    ranked = segments.rank_segments(segments.carried_profile(assigned, RAW))
+    return runs, assigned, ranked, points
+
+
+def _scaled_with_raw(spark: SparkSession, tables_dir: str, snapshot: _dt.datetime) -> DataFrame:
+    customers = features._customers(spark, tables_dir, snapshot)
+    model = features.fit_feature_model(customers, categorical=False)
+    return model.transform_with(customers, RAW, one_hot=False)
 
 
 def kmeans_restart_costs(spark: SparkSession, tables_dir: str, snapshot: _dt.datetime = DEFAULT_SNAPSHOT) -> DataFrame:
     """Cost and smallest segment of every seeded restart, and which one is kept."""
     customers = features._customers(spark, tables_dir, snapshot)
     scaled = features.fit_feature_model(customers, categorical=False).transform_numeric(customers)
-    runs = segments.kmeans_restarts(segments.segment_points(scaled))
-    return segments.restart_costs(spark, runs)
+    points = segments.segment_points(scaled).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return segments.restart_costs(spark, segments.kmeans_restarts(points))
+    finally:
+        points.unpersist()
 
 
 def segment_customers(spark: SparkSession, tables_dir: str, snapshot: _dt.datetime = DEFAULT_SNAPSHOT) -> DataFrame:
     """Each customer's segment, numbered from worst (0) to best."""
-    customers = features._customers(spark, tables_dir, snapshot)
-    scaled = features.fit_feature_model(customers, categorical=False).transform_numeric(customers)
-    _, assigned, ranked = _segment(spark, scaled, customers)
-    return segments.renumber_by_rank(assigned, ranked)
+    _, assigned, ranked, points = _segment(_scaled_with_raw(spark, tables_dir, snapshot))
+    try:
+        ranked = materialize(spark, ranked, "segment_profile")
+        return materialize(spark, segments.renumber_by_rank(assigned.select("CustomerId", "cluster"), ranked),
+                           "segments")
+    finally:
+        points.unpersist()
 
 
 @dataclass
@@ -60,14 +84,26 @@ def build_proxy_target_to(
     """Features, segments on four scaled columns, worst segment labelled, model-ready table written."""
     root = out_dir or job_folder(spark, "proxy_target")
     built = features.build_customer_features_to(spark, tables_dir, f"{root}/features", snapshot)
-    feats = read_table(spark, built.features)
-    unscaled = read_table(spark, built.customers)
-    _, assigned, ranked = _segment(spark, feats, unscaled, seeds, max_iter)
-    labels = segments.label_high_risk(assigned, ranked)
-    model_ready = f"{root}/model_ready"
-    write_table(feats.join(labels, "CustomerId", "inner"), model_ready, key="CustomerId")
+    customers = read_table(spark, built.customers)
+    model = features.load_feature_model(built.transform)
+    feature_cols = model.feature_names()
+    # Scaled features are a projection of the customer table, so the raw
+    # profile columns come along without a join.
+    wide = model.transform_with(customers, RAW)
+    _, assigned, ranked, points = _segment(wide, seeds, max_iter)
+    try:
+        # The ranked profile has one row per segment; it is written as the
+        # cluster report and broadcast to label the customers.
+        write_table(ranked, f"{root}/segment_profile")
+        ranked = read_table(spark, f"{root}/segment_profile")
+        flags = F.broadcast(ranked.select("cluster", (F.col("rank") == 1).cast("int").alias("is_high_risk")))
+        model_ready = f"{root}/model_ready"
+        labelled = assigned.join(flags, "cluster", "inner").select("CustomerId", *feature_cols, "is_high_risk")
+        write_table(labelled, model_ready, key="CustomerId")
+    finally:
+        points.unpersist()
     written = read_table(spark, model_ready)
-    total = feats.count()
+    total = customers.count()
     kept = written.count()
     prevalence = segments.label_prevalence(written)
     log.info("proxy target: %d customers labelled, %d left out for missing features", kept, total - kept)

@@ -101,7 +101,7 @@ def credit_risk_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str |
     trained = train_models(spark, labelled, root)
     chosen = models.RiskModel.load(spark, trained.model_paths[trained.best])
     chosen.save(spark, f"{root}/chosen_model")
-    scores = scoring.score_rows(labelled, chosen).join(labelled.select(KEY, LABEL), KEY, "inner")
+    scores = scoring.score_rows(labelled, chosen, keep=[LABEL])
     out = f"{root}/customer_scores"
     write_table(
         scores.select(KEY, LABEL, "model_used", "predicted_class", "high_risk_probability", "risk_status"),
