@@ -59,7 +59,7 @@ SELECT agg.CustomerId, Frequency, Total_Value, Avg_Value, Std_Amount, Total_Amou
        coalesce(ch.v, 'Missing') AS Most_Used_Channel,
        coalesce(ca.v, 'Missing') AS Most_Used_Category,
        coalesce(pr.v, 'Missing') AS Most_Used_Pricing,
-       CAST(floor((epoch_us(TIMESTAMPTZ '2018-12-20 00:00:00+00') - epoch_us(last_event)) / 86400000000.0) AS BIGINT) AS Recency
+       CAST(floor((epoch_us(TIMESTAMP '2018-12-20 00:00:00') - epoch_us(last_event)) / 86400000000.0) AS BIGINT) AS Recency
 FROM agg
 LEFT JOIN ch USING (CustomerId)
 LEFT JOIN ca USING (CustomerId)

@@ -83,10 +83,10 @@ SELECT TransactionId, BatchId, AccountId, SubscriptionId, CustomerId, CurrencyCo
        CountryCode, ProviderId, ProductId, ProductCategory, ChannelId,
        CASE WHEN isnan(Amount) THEN NULL ELSE Amount END AS Amount,
        CASE WHEN isnan("Value") THEN NULL ELSE "Value" END AS "Value",
-       TransactionStartTime, PricingStrategy, FraudResult, IngestedAt,
+       TransactionStartTime, PricingStrategy, FraudResult, IngestedAt AT TIME ZONE 'UTC' AS IngestedAt,
        CASE WHEN regexp_full_match(trim(TransactionStartTime),
                  '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
-            THEN try_cast(trim(TransactionStartTime) AS TIMESTAMPTZ) END AS event_time,
+            THEN try_cast(trim(TransactionStartTime) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS event_time,
        CustomerId IS NULL AS no_customer,
        TransactionStartTime IS NOT NULL AND trim(TransactionStartTime) <> '' AS has_time_text
 FROM payments
@@ -107,7 +107,7 @@ WHERE no_customer OR (has_time_text AND event_time IS NULL)
 """
 
 DEDUPE_PAYMENTS_SQL = """
-SELECT * EXCLUDE (rn) FROM (
+SELECT * EXCLUDE (rn) REPLACE (IngestedAt AT TIME ZONE 'UTC' AS IngestedAt) FROM (
   SELECT *, row_number() OVER (PARTITION BY TransactionId ORDER BY IngestedAt) AS rn FROM payments
 ) WHERE rn = 1
 """
@@ -121,7 +121,7 @@ c AS (
          count(*) FILTER (WHERE no_customer) AS missing_customer,
          count(*) FILTER (WHERE NOT has_time_text) AS missing_time,
          count(*) FILTER (WHERE has_time_text AND event_time IS NULL) AS malformed_time,
-         count(*) FILTER (WHERE event_time > TIMESTAMPTZ '2018-12-20 00:00:00+00') AS after_snapshot,
+         count(*) FILTER (WHERE event_time > TIMESTAMP '2018-12-20 00:00:00') AS after_snapshot,
          count(*) FILTER (WHERE "Value" IS NULL) AS null_value,
          count(*) FILTER (WHERE ProductCategory IS NULL) AS null_category
   FROM t
@@ -152,16 +152,16 @@ SELECT * FROM (
 
 TRANSACTION_TIME_PARTS_SQL = f"""
 SELECT TransactionId, IngestedAt, event_time,
-       CAST(hour(event_time AT TIME ZONE 'UTC') AS INTEGER) AS "Hour",
-       CAST(day(event_time AT TIME ZONE 'UTC') AS INTEGER) AS "Day",
-       CAST(month(event_time AT TIME ZONE 'UTC') AS INTEGER) AS "Month"
+       CAST(hour(event_time) AS INTEGER) AS "Hour",
+       CAST(day(event_time) AS INTEGER) AS "Day",
+       CAST(month(event_time) AS INTEGER) AS "Month"
 FROM ({ACCEPTED_PAYMENTS_SQL}) a
 WHERE event_time IS NOT NULL
 """
 
 LATE_ARRIVAL_REPORT_SQL = f"""
 WITH t AS (
-  SELECT CAST(IngestedAt AT TIME ZONE 'UTC' AS DATE) AS ingest_date,
+  SELECT CAST(IngestedAt AS DATE) AS ingest_date,
          epoch_us(IngestedAt) - epoch_us(event_time) AS delay_us
   FROM ({TYPED_PAYMENTS_SQL}) x
 )

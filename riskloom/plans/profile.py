@@ -140,7 +140,8 @@ _ALL = ["TransactionId", "BatchId", "AccountId", "SubscriptionId", "CustomerId",
 
 TABLE_SHAPE_SQL = "SELECT count(*) AS \"rows\", CAST(17 AS INTEGER) AS \"columns\" FROM payments"
 
-PREVIEW_PAYMENTS_SQL = "SELECT * FROM payments ORDER BY IngestedAt, TransactionId LIMIT 5"
+PREVIEW_PAYMENTS_SQL = "SELECT * REPLACE (IngestedAt AT TIME ZONE 'UTC' AS IngestedAt) FROM payments " \
+    "ORDER BY IngestedAt, TransactionId LIMIT 5"
 
 _TYPES = {"CountryCode": "int", "Amount": "double", "Value": "double", "PricingStrategy": "int",
           "FraudResult": "int", "IngestedAt": "timestamp"}

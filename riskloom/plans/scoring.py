@@ -72,7 +72,10 @@ _DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 # Distinct requests with their parsed feature entries and validity.
 PARSED_REQUESTS_SQL = rf"""
-WITH r AS (SELECT DISTINCT ON (request_id, received_at) * FROM score_requests),
+WITH r AS (
+  SELECT DISTINCT ON (request_id, received_at) * REPLACE (received_at AT TIME ZONE 'UTC' AS received_at)
+  FROM score_requests
+),
 p AS (
   SELECT request_id, received_at, CustomerId, body,
          CASE WHEN body IS NULL THEN NULL
