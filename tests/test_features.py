@@ -101,3 +101,52 @@ def test_build_features_writes_all_tables(spark, sf0001, scratch_dir):
     assert feats.count() == customers.count()
     model = CustomerFeatureModel.load(where.transform)
     assert feats.columns == ["CustomerId"] + model.feature_names()
+
+
+def test_wide_features_agree_with_long_one_hot_and_scaled(spark, sf001, scratch_dir):
+    where = features.build_customer_features_to(spark, sf001, scratch_dir)
+    wide = spark.read.parquet(where.features).toPandas().set_index("CustomerId").sort_index()
+    scaled = features.scaled_rfm_features(spark, sf001).toPandas().set_index("CustomerId").sort_index()
+    for c in scaled.columns:
+        assert ((wide[c] - scaled[c]).abs().fillna(0) < 1e-9).all()
+    long = features.one_hot_categories(spark, sf001).toPandas()
+    pivot = long.pivot(index="CustomerId", columns="feature", values="value").sort_index()
+    for c in pivot.columns:
+        assert (wide[c] == pivot[c]).all()
+    for prefix in ("Most_Used_Channel_", "Most_Used_Category_", "Most_Used_Pricing_"):
+        cols = [c for c in wide.columns if c.startswith(prefix)]
+        assert (wide[cols].sum(axis=1) == 1.0).all()
+
+
+def test_saved_transform_against_brute_force(spark, sf001, scratch_dir):
+    import datetime as dt
+
+    import numpy as np
+
+    from riskloom.operators import ingest, rfm
+    from riskloom.plans.landing import load_payments
+
+    cutoff = dt.datetime(2018, 12, 1, tzinfo=dt.timezone.utc)
+    got = features.apply_saved_feature_transform(spark, sf001, scratch_dir, cutoff).toPandas().set_index("CustomerId")
+    accepted = ingest.accepted_payments(load_payments(spark, sf001))
+    early = rfm.customer_rfm(accepted.filter(accepted.IngestedAt < cutoff)).toPandas()
+    full = rfm.customer_rfm(accepted).toPandas().set_index("CustomerId")
+    assert set(got.index) == set(full.index)
+    for c in ["Recency", "Frequency", "Total_Value", "Avg_Value", "Std_Amount", "Total_Amount"]:
+        fit = early[c].astype(float)
+        cur = full[c].astype(float)
+        if c in ("Frequency", "Total_Value", "Avg_Value"):
+            fit, cur = np.log1p(fit), np.log1p(cur)
+        fit = fit.dropna()
+        scale = fit.std(ddof=0) if fit.max() != fit.min() else 1.0
+        want = (cur - fit.mean()) / scale
+        diff = (got[c] - want.reindex(got.index)).abs()
+        assert (diff.fillna(0) < 1e-9).all(), c
+    fitted = {c: set(early[c]) for c in ["Most_Used_Channel", "Most_Used_Category", "Most_Used_Pricing"]}
+    onehot = [c for c in got.columns if c.startswith("Most_Used_")]
+    assert len(onehot) == sum(len(v) for v in fitted.values())
+    for cid, row in full.iterrows():
+        for col, vocab in fitted.items():
+            cols = [f"{col}_{v}" for v in vocab]
+            expected = 1.0 if row[col] in vocab else 0.0
+            assert got.loc[cid, cols].sum() == expected

@@ -101,3 +101,23 @@ def test_approx_density_within_one_percent(spark, sf001):
             assert abs(got - d) <= 0.01 * d, (key, got, d)
         else:
             assert abs(got - d) <= 1e-4 * peak[key[0]], (key, got, d)
+
+
+def test_approx_box_outliers_bounds(spark, sf001):
+    payments = profile.load_payments(spark, sf001)
+    clean = profiling._clean(payments)
+    for row in profiling.approx_box_outliers(payments).collect():
+        values = sorted(v[0] for v in clean.select(row["column"]).dropna().collect())
+        n = len(values)
+        for p, q in ((0.25, row["q1"]), (0.75, row["q3"])):
+            ranks = [i + 1 for i, v in enumerate(values) if v == q]
+            assert ranks and min(abs(rk - p * n) for rk in ranks) <= 0.001 * n
+        lo, hi = row["lower_fence"], row["upper_fence"]
+        assert row["lower_whisker"] == min(v for v in values if v >= lo)
+        assert row["upper_whisker"] == max(v for v in values if v <= hi)
+        assert row["outliers"] == sum(1 for v in values if v < lo or v > hi)
+
+
+def test_profile_payments_has_every_section(spark, sf0001):
+    sections = {r[0] for r in profile.profile_payments(spark, sf0001).select("section").distinct().collect()}
+    assert {"shape", "columns", "numeric", "debit_credit", "top_categories", "missing", "outliers"} <= sections
