@@ -165,3 +165,13 @@ def late_arrival_report(payments: DataFrame) -> DataFrame:
             F.max(F.when(delay_us >= 0, F.floor(delay_us / F.lit(1_000_000)))).cast("bigint").alias("max_delay_seconds"),
         )
     )
+
+
+def fraud_rate_by_category(accepted: DataFrame) -> DataFrame:
+    """Payments, confirmed frauds, fraud rate and total value per category and channel."""
+    return accepted.groupBy("ProductCategory", "ChannelId").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("FraudResult") == 1).alias("fraud"),
+        (F.count_if(F.col("FraudResult") == 1) / F.count(F.lit(1))).alias("fraud_rate"),
+        F.coalesce(F.sum("Value"), F.lit(0.0)).alias("total_value"),
+    )

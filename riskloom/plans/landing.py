@@ -10,6 +10,7 @@ import datetime as _dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SNAPSHOT, job_folder, prepare_session, table_path
 from riskloom.operators import ingest
@@ -30,9 +31,10 @@ def land_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """
     out = out_dir or job_folder(spark, "landing")
     ingest.write_landing(load_payments(spark, tables_dir), out)
-    accepted = ingest.read_landing_clean(spark, out).count()
-    refused = ingest.read_landing_quarantine(spark, out).count()
-    log.info("landed payments: %d accepted, %d quarantined", accepted, refused)
+    counts = {r["outcome"]: r["rows"] for r in spark.read.parquet(out).groupBy("outcome")
+              .agg(F.count(F.lit(1)).alias("rows")).collect()}
+    log.info("landed payments: %d accepted, %d quarantined",
+             counts.get(ingest.CLEAN, 0), counts.get(ingest.QUARANTINE, 0))
     return out
 
 
@@ -73,6 +75,16 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.late_arrival_report(load_payments(spark, tables_dir))
 
 
+def fraud_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed-fraud rate and spend per product category and channel of accepted payments.
+
+    Fraud labels are too rare to train on (which is why the risk label is a
+    proxy), but where they do occur shows which products and channels carry
+    them. Categories and channels are taken as written; null forms its own group.
+    """
+    return ingest.fraud_rate_by_category(ingest.accepted_payments(load_payments(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
 # ---------------------------------------------------------------------------
@@ -159,6 +171,15 @@ FROM ({ACCEPTED_PAYMENTS_SQL}) a
 WHERE event_time IS NOT NULL
 """
 
+FRAUD_RATE_BY_CATEGORY_SQL = f"""
+SELECT ProductCategory, ChannelId, count(*) AS payments,
+       count(*) FILTER (WHERE FraudResult = 1) AS fraud,
+       count(*) FILTER (WHERE FraudResult = 1) * 1.0 / count(*) AS fraud_rate,
+       coalesce(sum("Value"), 0.0) AS total_value
+FROM ({ACCEPTED_PAYMENTS_SQL}) a
+GROUP BY ProductCategory, ChannelId
+"""
+
 LATE_ARRIVAL_REPORT_SQL = f"""
 WITH t AS (
   SELECT CAST(IngestedAt AS DATE) AS ingest_date,

@@ -15,6 +15,7 @@ CASES = [
     (landing.payment_validation_summary, landing.PAYMENT_VALIDATION_SUMMARY_SQL),
     (landing.transaction_time_parts, landing.TRANSACTION_TIME_PARTS_SQL),
     (landing.late_arrival_report, landing.LATE_ARRIVAL_REPORT_SQL),
+    (landing.fraud_rate_by_category, landing.FRAUD_RATE_BY_CATEGORY_SQL),
     (customers.customer_rfm, customers.CUSTOMER_RFM_SQL),
     (customers.customer_table_roundtrip, customers.CUSTOMER_TABLE_ROUNDTRIP_SQL),
 ]
