@@ -38,6 +38,10 @@ from riskloom.sources.tables import MissingTableError
 # Penalties searched when tuning logistic regression, in preference order for ties.
 DEFAULT_C_GRID = (0.01, 0.1, 1.0, 10.0)
 
+# Relative tolerance of the fold fits used only to compare penalties; the
+# refit of the chosen penalty runs to the default, tighter tolerance.
+TUNING_TOL = 1e-6
+
 # Boosted-tree settings: 100 trees, depth 6, learning rate 0.3, as in common
 # gradient-boosting defaults. Leaves need at least 4 rows, the count form of a
 # minimum hessian weight of 1 under logistic loss (each row weighs at most
@@ -183,7 +187,7 @@ def tune_logistic(folded: DataFrame, features: list[str], label: str = "is_high_
         def one(task):
             c, k = task
             train = data.filter(F.col("fold") != k)
-            model = fit_logistic(train, features, label, C=c, rows=total - sizes.get(k, 0))
+            model = fit_logistic(train, features, label, C=c, rows=total - sizes.get(k, 0), tol=TUNING_TOL)
             held = model.score(data.filter(F.col("fold") == k))
             auc = roc_auc(held, label, "probability", []).first()["roc_auc"]
             return c, k, auc
