@@ -106,7 +106,9 @@ def build_proxy_target_to(
     total = customers.count()
     kept = written.count()
     prevalence = segments.label_prevalence(written)
-    log.info("proxy target: %d customers labelled, %d left out for missing features", kept, total - kept)
+    share = prevalence.first()
+    log.info("proxy target: %d customers labelled, %d left out for missing features; %d high risk (%.2f%%)",
+             kept, total - kept, share["high_risk"], share["pct"] or 0.0)
     return ProxyTarget(built, model_ready, ranked, prevalence, total - kept)
 
 

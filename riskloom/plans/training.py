@@ -78,7 +78,9 @@ def train_models(
     table = evaluate(logistic, test).unionByName(evaluate(boosted, test))
     metrics_path = f"{root}/metrics"
     write_table(table, metrics_path, key="model")
-    best = metrics.select_best_model(read_table(spark, metrics_path)).first()["model"]
+    # The winner is written next to the metrics so scoring jobs can find it.
+    write_table(metrics.select_best_model(read_table(spark, metrics_path)), f"{root}/best_model", key="model")
+    best = read_table(spark, f"{root}/best_model").first()["model"]
     log.info("best model on the hold-out: %s (logistic %s)", best, best_c)
     return TrainedModels(root, metrics_path, paths, best, tuning)
 
