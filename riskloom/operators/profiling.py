@@ -359,29 +359,28 @@ def correlation_matrix(df: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> D
     """Pearson r for every ordered pair over rows where both are present.
 
     Null with fewer than two such rows or a constant column; the diagonal is
-    exactly 1 otherwise.
+    exactly 1 otherwise. One aggregation computes, per unordered pair, the
+    co-moment and the two spreads over the pair's complete rows (``regr_*``
+    skip rows where either side is null), and per column its spread.
     """
     clean = _clean(df).select(*[F.col(c).cast("double").alias(c) for c in columns])
-    aggs, pairs = [], []
+    aggs = [F.var_pop(c).alias(f"v_{i}") for i, c in enumerate(columns)]
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
-            if j < i:
-                continue
-            ya, xb = F.col(a), F.col(b)
-            aggs += [
-                F.regr_sxy(ya, xb).alias(f"sxy_{i}_{j}"),
-                F.regr_sxx(ya, xb).alias(f"sxx_{i}_{j}"),
-                F.regr_syy(ya, xb).alias(f"syy_{i}_{j}"),
-                F.regr_count(ya, xb).alias(f"n_{i}_{j}"),
-            ]
-            pairs.append((i, j))
+            if j > i:
+                aggs += [
+                    F.regr_sxy(F.col(a), F.col(b)).alias(f"sxy_{i}_{j}"),
+                    F.regr_syy(F.col(a), F.col(b)).alias(f"saa_{i}_{j}"),
+                    F.regr_sxx(F.col(a), F.col(b)).alias(f"sbb_{i}_{j}"),
+                ]
     wide = clean.agg(*aggs)
     cols = []
-    for i, j in pairs:
-        sxx, syy, sxy, n = (F.col(f"{p}_{i}_{j}") for p in ("sxx", "syy", "sxy", "n"))
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.lit(1.0) if i == j else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))
-        cols.append(F.when(ok, r).alias(f"r_{i}_{j}"))
+    for i in range(len(columns)):
+        cols.append(F.when(F.col(f"v_{i}") > 0, F.lit(1.0)).alias(f"r_{i}_{i}"))
+        for j in range(i + 1, len(columns)):
+            sxy, saa, sbb = (F.col(f"{p}_{i}_{j}") for p in ("sxy", "saa", "sbb"))
+            r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(saa * sbb)))
+            cols.append(F.when((saa > 0) & (sbb > 0), r).alias(f"r_{i}_{j}"))
     rs = wide.select(*cols)
     entries = []
     for i, a in enumerate(columns):

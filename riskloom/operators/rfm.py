@@ -15,6 +15,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import keyword_only
+from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,3 +178,26 @@ def finish_rfm(stats: DataFrame, modes: DataFrame, snapshot: _dt.datetime = DEFA
         *[F.coalesce(F.col(c), F.lit(MISSING)).alias(c) for c in MODE_SOURCES],
         "Recency",
     )
+
+
+class CustomerRFM(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage: accepted payments -> one RFM row per customer.
+
+    Stateless (nothing is fitted), so it can lead a ``Pipeline`` whose fitted
+    model is saved and later applied to new payments.
+    """
+
+    snapshot = Param(Params._dummy(), "snapshot", "reference instant for recency, ISO-8601 UTC",
+                     TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, snapshot: str | None = None):
+        super().__init__()
+        self._setDefault(snapshot=DEFAULT_SNAPSHOT.isoformat())
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        when = _dt.datetime.fromisoformat(self.getOrDefault(self.snapshot))
+        if when.tzinfo is None:
+            when = when.replace(tzinfo=_dt.timezone.utc)
+        return customer_rfm(dataset, when)
