@@ -30,6 +30,8 @@ def test_one_hot_matches_sql(spark, folder):
 
 
 def _customers(spark):
+    # Made-up customers: a refund, a single payment, tied and missing
+    # categories, a payment after the snapshot and no money at all.
     rows = [
         ("C1", 9, 3, 1600.0, 533.333333, 600.0, 1200.0, "ch2", "airtime", "2"),
         ("C2", 0, 1, 500.0, 500.0, 0.0, 500.0, "ch3", "tv", "0"),
