@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SEED
+from riskloom.functions.names import column
 from riskloom.operators.metrics import roc_auc
 from riskloom.sources.tables import MissingTableError
 
@@ -54,7 +55,7 @@ def linear_probability(features: list[str], weights: list[float], intercept: flo
     """1 / (1 + exp(-(b + w.x))) with absent (null) features counted as 0."""
     margin = F.lit(float(intercept))
     for name, w in zip(features, weights):
-        margin = margin + F.lit(float(w)) * F.coalesce(F.col(f"`{name}`").cast("double"), F.lit(0.0))
+        margin = margin + F.lit(float(w)) * F.coalesce(column(name).cast("double"), F.lit(0.0))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
@@ -85,7 +86,7 @@ class LinearScorecard(Model, DefaultParamsReadable, DefaultParamsWritable):
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
     """Feature vector for MLlib, absent values counted as 0."""
-    filled = df.withColumns({f"__f{i}": F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(0.0))
+    filled = df.withColumns({f"__f{i}": F.coalesce(column(c).cast("double"), F.lit(0.0))
                              for i, c in enumerate(features)})
     vec = VectorAssembler(inputCols=[f"__f{i}" for i in range(len(features))], outputCol=out)
     return vec.transform(filled).drop(*[f"__f{i}" for i in range(len(features))])
@@ -231,6 +232,6 @@ def feature_arrays(df: DataFrame, features: list[str], key: str = "CustomerId",
     """Key, the feature columns as one array in the given order, and the label."""
     return df.select(
         key,
-        F.array(*[F.col(f"`{c}`").cast("double") for c in features]).alias("features"),
+        F.array(*[column(c).cast("double") for c in features]).alias("features"),
         F.col(label).cast("int").alias("label"),
     )

@@ -460,9 +460,14 @@ def approx_quartiles(df: DataFrame, columns=SPREAD_COLUMNS) -> DataFrame:
     )
 
 
+# Larger KLL sketch for fences, whose quartiles must sit within 0.001 n in rank.
+KLL_K_FENCES = 16384
+
+
 def approx_box_outliers(df: DataFrame) -> DataFrame:
     """Fences from sketch quartiles; whiskers and outliers exact given those fences."""
-    q = {r["column"]: (r["q"][0], r["q"][1]) for r in approx_quantiles(df, SPREAD_COLUMNS, [0.25, 0.75]).collect()}
+    q = {r["column"]: (r["q"][0], r["q"][1])
+         for r in approx_quantiles(df, SPREAD_COLUMNS, [0.25, 0.75], KLL_K_FENCES).collect()}
     return _box_from_quartiles(df, {c: q.get(c, (None, None)) for c in SPREAD_COLUMNS})
 
 

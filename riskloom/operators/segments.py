@@ -23,6 +23,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.names import column
+
 log = logging.getLogger(__name__)
 
 # Scaled columns the segmentation uses, in order.
@@ -68,10 +70,11 @@ def segment_points(df: DataFrame, key: str = "CustomerId", columns: list[str] =
     need no join back to the customer table.
     """
     extra = [c for c in (carry or []) if c not in (key, *columns)]
-    rows = complete_rows(df.select(key, *columns, *extra), columns)
+    rows = complete_rows(df.select(key, *columns, *[column(c) for c in extra]), columns)
     n = partitions or max(1, -(-rows.count() // ROWS_PER_PARTITION))
     assembled = VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="error").transform(rows)
-    return assembled.select(key, "features", *extra, *[c for c in columns if c in (carry or [])]) \
+    kept = extra + [c for c in columns if c in (carry or [])]
+    return assembled.select(key, "features", *[column(c) for c in kept]) \
         .repartition(n, key).sortWithinPartitions(key)
 
 
@@ -114,7 +117,8 @@ def restart_costs(spark, runs: list[Restart]) -> DataFrame:
 def assign_segments(model: KMeansModel, points: DataFrame, key: str = "CustomerId",
                     carry: list[str] | None = None) -> DataFrame:
     """Nearest-centre segment of every point: (key, cluster, carried columns)."""
-    return model.transform(points).select(key, F.col("prediction").cast("int").alias("cluster"), *(carry or []))
+    return model.transform(points).select(key, F.col("prediction").cast("int").alias("cluster"),
+                                          *[column(c) for c in (carry or [])])
 
 
 def carried_profile(assigned: DataFrame, raw: dict[str, str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SNAPSHOT, job_folder, materialize
+from riskloom.functions.names import column
 from riskloom.operators import segments
 from riskloom.plans import features
 from riskloom.sources.tables import read_table, write_table
@@ -98,7 +99,8 @@ def build_proxy_target_to(
         ranked = read_table(spark, f"{root}/segment_profile")
         flags = F.broadcast(ranked.select("cluster", (F.col("rank") == 1).cast("int").alias("is_high_risk")))
         model_ready = f"{root}/model_ready"
-        labelled = assigned.join(flags, "cluster", "inner").select("CustomerId", *feature_cols, "is_high_risk")
+        labelled = assigned.join(flags, "cluster", "inner").select(
+            "CustomerId", *[column(c) for c in feature_cols], "is_high_risk")
         write_table(labelled, model_ready, key="CustomerId")
     finally:
         points.unpersist()

@@ -152,3 +152,20 @@ def test_saved_transform_against_brute_force(spark, sf001, scratch_dir):
             cols = [f"{col}_{v}" for v in vocab]
             expected = 1.0 if row[col] in vocab else 0.0
             assert got.loc[cid, cols].sum() == expected
+
+
+def test_category_names_with_dots_and_backticks(spark, scratch_dir):
+    from riskloom.operators import models, segments as seg
+
+    # Made-up customers whose category text holds a dot, a space and a backtick.
+    rows = [(f"C{i}", i % 7, i % 5 + 1, 100.0 * i, 10.0 + i, 1.0 * (i % 3), 50.0 * i, "ch", cat, "2")
+            for i, cat in enumerate(["tv.subscription", "bill payment", "odd`name"] * 4)]
+    df = spark.createDataFrame(rows, _customers(spark).schema)
+    model = CustomerFeatureScaler().fit(df)
+    wide = model.transform_with(df, {"Recency": "raw_Recency"})
+    points = seg.segment_points(wide, carry=[c for c in wide.columns if c != "CustomerId"])
+    run = seg.kmeans_restarts(points, seeds=(42,))[0]
+    assigned = seg.assign_segments(run.model, points, carry=model.feature_names())
+    assert "Most_Used_Category_tv.subscription" in assigned.columns and assigned.count() == len(rows)
+    scored = models.scorecard("t", model.feature_names(), [0.1] * len(model.feature_names()), 0.0).score(wide)
+    assert scored.filter("probability IS NULL").count() == 0
