@@ -121,3 +121,11 @@ def test_approx_box_outliers_bounds(spark, sf001):
 def test_profile_payments_has_every_section(spark, sf0001):
     sections = {r[0] for r in profile.profile_payments(spark, sf0001).select("section").distinct().collect()}
     assert {"shape", "columns", "numeric", "debit_credit", "top_categories", "missing", "outliers"} <= sections
+
+
+def test_distinct_estimate_within_two_percent_on_larger_table(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    payments = profile.load_payments(spark, tables)
+    exact = payments.select("CustomerId").dropna().distinct().count()
+    est = profiling.approx_distinct(payments).first()["customers"]
+    assert abs(est - exact) <= 0.02 * exact
