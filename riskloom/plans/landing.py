@@ -134,13 +134,13 @@ c AS (
          count(*) FILTER (WHERE NOT has_time_text) AS missing_time,
          count(*) FILTER (WHERE has_time_text AND event_time IS NULL) AS malformed_time,
          count(*) FILTER (WHERE event_time > TIMESTAMP '2018-12-20 00:00:00') AS after_snapshot,
-         count(*) FILTER (WHERE "Value" IS NULL) AS null_value,
          count(*) FILTER (WHERE ProductCategory IS NULL) AS null_category
   FROM t
 ),
 m AS (
   SELECT count(*) FILTER (WHERE isnan(Amount)) AS nan_amount,
-         count(*) FILTER (WHERE Amount IS NULL) AS null_amount
+         count(*) FILTER (WHERE Amount IS NULL) AS null_amount,
+         count(*) FILTER (WHERE "Value" IS NULL) AS null_value
   FROM raw
 ),
 r AS (
@@ -155,7 +155,7 @@ SELECT * FROM (
   SELECT 'after_snapshot', after_snapshot FROM c UNION ALL
   SELECT 'nan_amount', nan_amount FROM m UNION ALL
   SELECT 'null_amount', null_amount FROM m UNION ALL
-  SELECT 'null_value', null_value FROM c UNION ALL
+  SELECT 'null_value', null_value FROM m UNION ALL
   SELECT 'null_category', null_category FROM c UNION ALL
   SELECT 'exact_repeat', exact_repeat FROM r UNION ALL
   SELECT 'redelivered', redelivered FROM r
