@@ -19,7 +19,7 @@ from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SNAPSHOT
@@ -68,6 +68,30 @@ def customer_rfm(accepted: DataFrame, snapshot: _dt.datetime = DEFAULT_SNAPSHOT)
     return agg.withColumn("Recency", recency_days(F.col("last_event"), snapshot)).select(*RFM_COLUMNS)
 
 
+def channel_mix(accepted: DataFrame) -> DataFrame:
+    """Each customer's payments and spend per channel, with their shares.
+
+    Aggregated to (customer, channel) first, so the per-customer window that
+    computes shares sees a handful of rows per customer, however many
+    payments a customer has. Channels are taken as written; null is its own
+    channel.
+    """
+    per_channel = accepted.groupBy("CustomerId", "ChannelId").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.coalesce(F.sum("Value"), F.lit(0.0)).alias("total_value"),
+    )
+    customer = Window.partitionBy("CustomerId")
+    return per_channel.select(
+        "CustomerId",
+        "ChannelId",
+        "payments",
+        "total_value",
+        (F.col("payments") / F.sum("payments").over(customer)).alias("payment_share"),
+        F.when(F.sum("total_value").over(customer) != 0,
+               F.col("total_value") / F.sum("total_value").over(customer)).alias("value_share"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Mergeable partial statistics
 # ---------------------------------------------------------------------------

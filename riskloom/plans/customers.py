@@ -18,6 +18,11 @@ def customer_rfm(spark: SparkSession, tables_dir: str, snapshot: _dt.datetime =
     return rfm.customer_rfm(ingest.accepted_payments(load_payments(spark, tables_dir)), snapshot)
 
 
+def customer_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each customer's payments and spend going through each channel."""
+    return rfm.channel_mix(ingest.accepted_payments(load_payments(spark, tables_dir)))
+
+
 def customer_table_roundtrip(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, snapshot: _dt.datetime = DEFAULT_SNAPSHOT
 ) -> DataFrame:
@@ -67,3 +72,15 @@ LEFT JOIN pr USING (CustomerId)
 """
 
 CUSTOMER_TABLE_ROUNDTRIP_SQL = CUSTOMER_RFM_SQL
+
+CUSTOMER_CHANNEL_MIX_SQL = f"""
+WITH c AS (
+  SELECT CustomerId, ChannelId, count(*) AS payments, coalesce(sum("Value"), 0.0) AS total_value
+  FROM ({_ACCEPTED}) a GROUP BY CustomerId, ChannelId
+)
+SELECT CustomerId, ChannelId, payments, total_value,
+       payments * 1.0 / sum(payments) OVER (PARTITION BY CustomerId) AS payment_share,
+       CASE WHEN sum(total_value) OVER (PARTITION BY CustomerId) <> 0
+            THEN total_value / sum(total_value) OVER (PARTITION BY CustomerId) END AS value_share
+FROM c
+"""

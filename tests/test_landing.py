@@ -18,6 +18,7 @@ CASES = [
     (landing.fraud_rate_by_category, landing.FRAUD_RATE_BY_CATEGORY_SQL),
     (customers.customer_rfm, customers.CUSTOMER_RFM_SQL),
     (customers.customer_table_roundtrip, customers.CUSTOMER_TABLE_ROUNDTRIP_SQL),
+    (customers.customer_channel_mix, customers.CUSTOMER_CHANNEL_MIX_SQL),
 ]
 
 
