@@ -165,6 +165,39 @@ def merge_partial_stats(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
+def pool_partial_stats(parts: DataFrame) -> DataFrame:
+    """Combine any number of partial rows per customer into one, exactly.
+
+    Counts and sums add. The spread of Amount pools as
+    sum(M2_i) + sum(n_i * (mean_i - mean)^2) around the pooled mean, taken
+    with a window over the customer's partial rows, so no large sums of
+    squares cancel. Window and aggregation share one shuffle by customer,
+    and a customer has one partial row per merged batch.
+    """
+    n = F.col("n_amount")
+    customer = Window.partitionBy("CustomerId")
+    total_n = F.sum(n).over(customer)
+    pooled_mean = F.when(total_n > 0, F.sum(F.col("mean_amount") * n).over(customer) / total_n)
+    spread = F.coalesce(F.col("m2_amount"), F.lit(0.0)) + F.coalesce(
+        n * (F.col("mean_amount") - F.col("_mean")) * (F.col("mean_amount") - F.col("_mean")), F.lit(0.0)
+    )
+    return (
+        parts.select(*STAT_COLUMNS)
+        .withColumn("_mean", pooled_mean)
+        .groupBy("CustomerId")
+        .agg(
+            F.sum("n_time").alias("n_time"),
+            F.sum("n_value").alias("n_value"),
+            F.sum("sum_value").alias("sum_value"),
+            F.sum("n_amount").alias("n_amount"),
+            F.sum("sum_amount").alias("sum_amount"),
+            F.first("_mean", ignorenulls=True).alias("mean_amount"),
+            F.sum(spread).alias("m2_amount"),
+            F.max("last_event").alias("last_event"),
+        )
+    )
+
+
 def merge_partial_modes(a: DataFrame, b: DataFrame) -> DataFrame:
     """Add value counts of two partial mode tables."""
     return (
