@@ -46,20 +46,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     without it is a configuration error.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if not sc.getCheckpointDir():
+    if not sc.getCheckpointDir():
+        configured = sc.getConf().get("spark.checkpoint.dir", "") or ""
+        if configured:
             sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor and the driver can reach before running these jobs"
-        )
-    local = tempfile.mkdtemp(prefix="riskloom-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return local
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor and the driver can reach before running these jobs"
+            )
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
