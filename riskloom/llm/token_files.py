@@ -174,13 +174,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return blocks.mapInArrow(documents, f"doc_id {kind}, start long, ids binary")
 
 
-def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all documents' ids, read the files back, and give each document's place, length and checksum."""
-    path = job_folder(spark, "token-files")
-    write_token_files(tables.read(spark, tables_dir, "documents"), tables.tokenizer_path("byte_bpe_50k.json"), path)
+def digests(spark: SparkSession, path: str) -> DataFrame:
+    """Each document's place, length and checksum, as read from the files."""
     return read_token_files(spark, path).select(
         "doc_id",
         "start",
         F.expr("length(ids) div 4").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' ids and read the files back."""
+    path = job_folder(spark, "token-files")
+    write_token_files(tables.read(spark, tables_dir, "documents"), tables.tokenizer_path("byte_bpe_50k.json"), path)
+    return digests(spark, path)
