@@ -4,27 +4,29 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.config import materialize, table_path
+from riskloom import config
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-__all__ = ["DOCUMENT_COLUMNS", "in_words", "materialize", "read", "tokenizer_path"]
+# Rows that go to a Python worker together. Documents can be long, so these
+# are fewer than Spark's default for narrow rows.
+BATCH_ROWS = 1000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table of the corpus folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return spark.read.parquet(config.table_path(tables_dir, name))
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return config.materialize(spark, df, name)
 
 
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that the environment names in TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-def in_words(text: Column) -> Column:
-    """The runs of ``text`` between ASCII white space; null text has none."""
-    parts = F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")
-    return F.filter(parts, lambda word: word != "")
