@@ -14,6 +14,8 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # are fewer than Spark's default for narrow rows.
 BATCH_ROWS = 1000
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table of the corpus folder."""
@@ -22,9 +24,18 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back."""
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    The shuffle files behind it go as soon as it is written, as nothing reads
+    them again; kept, those of a long job would fill the executors' disks.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    return config.materialize(spark, df, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return config.materialize(spark, df, name)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def tokenizer_path(name: str) -> str:
