@@ -31,7 +31,7 @@ from riskloom.llm.fm_index import FmIndex
 
 WINDOW_WORDS = 35
 # Words in the groups that key a window.
-KEY_WORDS = 16
+KEY_WORDS = 8
 # Windows in a segment, at most.
 SEGMENT_WINDOWS = 32
 # Segments in a shard's index, about, and different segments under one key beyond which they are cut up.
@@ -146,7 +146,9 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     cut = tables.materialize(spark, cut, "shared-segments")
     distinct = tables.materialize(spark, distinct_texts(cut), "distinct-segments")
 
+    # Few keys or none are crowded; as a written table their size is known, so the joins need not deal out the texts.
     crowded = distinct.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > KEY_SEGMENTS).select("key")
+    crowded = tables.materialize(spark, crowded.coalesce(1), "crowded-keys")
     ranges = repeated_ranges(distinct.join(crowded, "key", "left_anti")).unionByName(_by_window(distinct.join(crowded, "key")))
     found = cut.select("doc", "doc_hash", "key", "hash", F.col("first").alias("start")).join(ranges, ["key", "hash"])
     found = found.select("doc", "doc_hash", "start", F.inline("ranges"))
