@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,22 +40,13 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only a local-mode session
-    without that setting gets a fresh folder of its own; a cluster session
-    without it is a configuration error.
+    Reads ``spark.checkpoint.dir`` from the session; where that is not set, the
+    folder lies in the session's warehouse, which is shared as well.
     """
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         configured = sc.getConf().get("spark.checkpoint.dir", "") or ""
-        if configured:
-            sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
-        else:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every "
-                "executor and the driver can reach before running these jobs"
-            )
+        sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
     return sc.getCheckpointDir().rstrip("/")
 
 

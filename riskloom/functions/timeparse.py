@@ -1,6 +1,6 @@
 """Reading payment start times written as ISO-8601 text.
 
-Accepted text, after trimming surrounding spaces, is
+Accepted text, after trimming surrounding white space, is
 ``YYYY-MM-DDTHH:MM:SS`` with an optional decimal fraction, followed by ``Z``
 or an offset ``+HH:MM`` / ``-HH:MM``, and must name a real date and time.
 Everything is expressed with built-in column functions so the check runs
@@ -13,17 +13,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of an accepted start-time text: date, 'T', time, optional fraction, then Z or +HH:MM / -HH:MM.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def trimmed_time_text(text: Column) -> Column:
-    """The time text without surrounding spaces."""
-    return F.trim(text)
+    """The time text without surrounding white space of any kind."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
 
 
 def is_blank_time(text: Column) -> Column:
     """True when the text is null or empty once trimmed."""
-    return text.isNull() | (F.trim(text) == F.lit(""))
+    return text.isNull() | (trimmed_time_text(text) == F.lit(""))
 
 
 def parse_event_time(text: Column) -> Column:
@@ -32,7 +32,7 @@ def parse_event_time(text: Column) -> Column:
     The shape check rejects day-first dates, epoch numbers and missing zones;
     the cast then rejects impossible dates and hours without raising.
     """
-    t = F.trim(text)
+    t = trimmed_time_text(text)
     return F.when(t.rlike(TIME_TEXT_PATTERN), t.try_cast("timestamp"))
 
 

@@ -34,9 +34,6 @@ CATEGORICAL_FEATURES = ["Most_Used_Channel", "Most_Used_Category", "Most_Used_Pr
 # Categorical columns whose values are integer codes written as text.
 NUMERIC_CODE_FEATURES = ["Most_Used_Pricing"]
 
-# Largest vocabulary collected to the driver before fitting refuses to go on.
-DEFAULT_MAX_VOCABULARY = 50_000
-
 
 def log_transformed(df: DataFrame) -> DataFrame:
     """ln(1+x) on the skewed columns; values at or below -1 give null."""
@@ -78,12 +75,10 @@ class _FeatureParams(Params):
 class CustomerFeatureScaler(Estimator, _FeatureParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fits log transform + standardisation + named one-hot encoding on an RFM table."""
 
-    maxVocabulary = Param(Params._dummy(), "maxVocabulary", "largest vocabulary to collect", TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, *, keyColumn="CustomerId", numericColumns=None, categoricalColumns=None, maxVocabulary=None):
+    def __init__(self, *, keyColumn="CustomerId", numericColumns=None, categoricalColumns=None):
         super().__init__()
-        self._setDefault(maxVocabulary=DEFAULT_MAX_VOCABULARY)
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
 
@@ -102,7 +97,7 @@ class CustomerFeatureScaler(Estimator, _FeatureParams, DefaultParamsReadable, De
             constant = stats[f"min_{i}"] is None or stats[f"min_{i}"] == stats[f"max_{i}"] or not std
             means.append(float(mean) if mean is not None else 0.0)
             scales.append(1.0 if constant else float(std))
-        vocab = fit_vocabularies(dataset, categorical, self.getOrDefault(self.maxVocabulary))
+        vocab = fit_vocabularies(dataset, categorical)
         model = CustomerFeatureModel(
             keyColumn=self.getOrDefault(self.keyColumn),
             numericColumns=numeric,
@@ -114,8 +109,11 @@ class CustomerFeatureScaler(Estimator, _FeatureParams, DefaultParamsReadable, De
         return model
 
 
-def fit_vocabularies(dataset: DataFrame, columns: list[str], limit: int) -> dict[str, list[str]]:
-    """Distinct values per categorical column, ordered; refuses oversize vocabularies."""
+def fit_vocabularies(dataset: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """Distinct values per categorical column, ordered.
+
+    The values become column names, so they have to reach the driver anyway.
+    """
     if not columns:
         return {}
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
@@ -124,12 +122,7 @@ def fit_vocabularies(dataset: DataFrame, columns: list[str], limit: int) -> dict
         .filter(F.col("value").isNotNull())
         .distinct()
     )
-    rows = distinct.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(
-            f"more than {limit} distinct category values; raise maxVocabulary or "
-            "group rare categories before encoding"
-        )
+    rows = distinct.collect()
     found: dict[str, list[str]] = {c: [] for c in columns}
     for r in rows:
         found[r["feature"]].append(r["value"])

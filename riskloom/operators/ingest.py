@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SNAPSHOT
 from riskloom.functions.timeparse import is_blank_time, is_malformed_time, parse_event_time
-from riskloom.sources.payments import MONEY_COLUMNS, PAYMENT_COLUMNS, nan_to_null
+from riskloom.sources.payments import MONEY_COLUMNS, PAYMENT_COLUMNS, PAYMENTS_SCHEMA, nan_to_null
 
 # Outcome partitions of the landing table.
 CLEAN = "clean"
@@ -78,12 +78,18 @@ def write_landing(payments: DataFrame, path: str) -> None:
     )
 
 
+def _read_landing(spark, path: str, outcome: str) -> DataFrame:
+    """Rows of one outcome; none when no row had it, as its folder is then missing."""
+    schema = classify_payments(spark.createDataFrame([], PAYMENTS_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(path).where(F.col("outcome") == outcome)
+
+
 def read_landing_clean(spark, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/outcome={CLEAN}").select(*PAYMENT_COLUMNS, "event_time")
+    return _read_landing(spark, path, CLEAN).select(*PAYMENT_COLUMNS, "event_time")
 
 
 def read_landing_quarantine(spark, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/outcome={QUARANTINE}").select(*QUARANTINE_COLUMNS)
+    return _read_landing(spark, path, QUARANTINE).select(*QUARANTINE_COLUMNS)
 
 
 def dedupe_payments(payments: DataFrame) -> DataFrame:

@@ -471,21 +471,12 @@ def approx_box_outliers(df: DataFrame) -> DataFrame:
     return _box_from_quartiles(df, {c: q.get(c, (None, None)) for c in SPREAD_COLUMNS})
 
 
-# Register count exponent of the HyperLogLog sketch: 2^16 registers, a
-# relative standard error of about 0.4%.
-HLL_LG_K = 16
-# Below this estimate the count is recomputed exactly; the distinct keys are then few.
-EXACT_BELOW = 5_000
+# Size exponent of the distinct-count sketch: exact up to 2^16 values, and a
+# relative standard error of about 0.4% beyond.
+DISTINCT_SKETCH_LG_K = 16
 
 
 def approx_distinct(df: DataFrame, column: str = "CustomerId") -> DataFrame:
-    """Distinct non-null values from a mergeable HyperLogLog sketch, one pass.
-
-    When the estimate is small the count is redone exactly, which is cheap
-    because few keys reach the shuffle.
-    """
-    sketch = F.hll_sketch_agg(F.col(column), HLL_LG_K)
-    est = df.agg(F.hll_sketch_estimate(sketch).alias("n")).first()["n"]
-    if est < EXACT_BELOW:
-        return df.agg(F.count_distinct(column).alias("customers"))
-    return df.sparkSession.createDataFrame([(int(est),)], "customers bigint")
+    """Distinct non-null values from a mergeable theta sketch, in one pass."""
+    sketch = F.theta_sketch_agg(F.col(column), DISTINCT_SKETCH_LG_K)
+    return df.agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("customers"))

@@ -125,46 +125,6 @@ def rfm_partial_modes(accepted: DataFrame) -> DataFrame:
     )
 
 
-def merge_partial_stats(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two partial tables, each with at most one row per customer.
-
-    Counts and sums add; the spread of Amount merges pairwise with the
-    formula of Chan, Golub and LeVeque, which stays exact and stable.
-    """
-    x, y = a.select(*STAT_COLUMNS).alias("x"), b.select(*STAT_COLUMNS).alias("y")
-    j = x.join(y, "CustomerId", "full_outer")
-
-    def add(c: str) -> Column:
-        return F.coalesce(F.col(f"x.{c}"), F.lit(0)) + F.coalesce(F.col(f"y.{c}"), F.lit(0))
-
-    def add_nullable(c: str) -> Column:
-        xs, ys = F.col(f"x.{c}"), F.col(f"y.{c}")
-        return F.when(xs.isNull(), ys).when(ys.isNull(), xs).otherwise(xs + ys)
-
-    nx = F.coalesce(F.col("x.n_amount"), F.lit(0))
-    ny = F.coalesce(F.col("y.n_amount"), F.lit(0))
-    n = nx + ny
-    mx, my = F.col("x.mean_amount"), F.col("y.mean_amount")
-    delta = my - mx
-    mean = F.when(nx == 0, my).when(ny == 0, mx).otherwise(mx + delta * ny / n)
-    m2 = (
-        F.when(nx == 0, F.col("y.m2_amount"))
-        .when(ny == 0, F.col("x.m2_amount"))
-        .otherwise(F.col("x.m2_amount") + F.col("y.m2_amount") + delta * delta * nx * ny / n)
-    )
-    return j.select(
-        "CustomerId",
-        add("n_time").alias("n_time"),
-        add("n_value").alias("n_value"),
-        add_nullable("sum_value").alias("sum_value"),
-        n.alias("n_amount"),
-        add_nullable("sum_amount").alias("sum_amount"),
-        mean.alias("mean_amount"),
-        F.coalesce(m2, F.lit(0.0)).alias("m2_amount"),
-        F.greatest(F.col("x.last_event"), F.col("y.last_event")).alias("last_event"),
-    )
-
-
 def pool_partial_stats(parts: DataFrame) -> DataFrame:
     """Combine any number of partial rows per customer into one, exactly.
 
@@ -198,20 +158,12 @@ def pool_partial_stats(parts: DataFrame) -> DataFrame:
     )
 
 
-def merge_partial_modes(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Add value counts of two partial mode tables."""
-    return (
-        a.unionByName(b)
-        .groupBy("CustomerId", "feature", "value")
-        .agg(F.sum("rows").alias("rows"))
-    )
-
-
 def finish_rfm(stats: DataFrame, modes: DataFrame, snapshot: _dt.datetime = DEFAULT_SNAPSHOT) -> DataFrame:
     """Customer RFM table from merged partial statistics."""
     # Highest count wins; ties go to the smallest number for integer codes and
     # to the smallest text otherwise.
-    order_key = F.struct(-F.col("rows"), F.col("value").try_cast("bigint"), F.col("value"))
+    code = F.when(F.col("feature") == "Most_Used_Pricing", F.col("value").try_cast("bigint"))
+    order_key = F.struct(-F.col("rows"), code, F.col("value"))
     winners = (
         modes.groupBy("CustomerId")
         .pivot("feature", list(MODE_SOURCES))

@@ -36,7 +36,13 @@ MSG_BAD_VALUE = "every feature value must be a number or a numeric string"
 
 def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``feature_map`` (name -> double), ``valid``, ``error`` and ``features`` (count)."""
-    raw_map = F.from_json(F.col(body), "features map<string,string>").getField("features")
+    # Read as the only element of an array, so that text after the object is an error too.
+    listed = F.from_json(
+        F.concat(F.lit("["), F.col(body), F.lit("]")),
+        "array<struct<features:map<string,string>>>",
+        {"allowSingleQuotes": "false"},
+    )
+    raw_map = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)).getField("features"))
     bad_value = F.exists(F.map_values(raw_map), lambda v: v.isNull() | ~v.rlike(DECIMAL_TEXT))
     error = (
         F.when(F.col(body).isNull(), F.lit(MSG_NO_BODY))
@@ -47,7 +53,7 @@ def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     return parsed.withColumns(
         {
             "valid": F.col("error").isNull(),
-            "features": F.when(F.col("error").isNull(), F.size("_raw_map")).cast("int"),
+            "features": F.when(F.col("error").isNull(), F.size(F.array_distinct(F.map_keys("_raw_map")))).cast("int"),
             "feature_map": F.when(
                 F.col("error").isNull(),
                 F.transform_values("_raw_map", lambda k, v: v.try_cast("double")),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SNAPSHOT, job_folder, prepare_session, table_path
 from riskloom.operators import ingest
-from riskloom.sources.payments import read_payments
+from riskloom.sources.payments import read_payments, read_payments_csv
 
 log = logging.getLogger(__name__)
 
@@ -24,14 +24,19 @@ def load_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
+    """Land the payments table; return the folder."""
+    return land(load_payments(spark, tables_dir), out_dir or job_folder(spark, "landing"))
+
+
+def land(payments: DataFrame, out: str) -> str:
     """Write the clean table and the quarantine in one pass; return the folder.
 
     Logs the accepted and quarantined row counts, which come from Parquet
     footers rather than a second scan.
     """
-    out = out_dir or job_folder(spark, "landing")
-    ingest.write_landing(load_payments(spark, tables_dir), out)
-    counts = {r["outcome"]: r["rows"] for r in spark.read.parquet(out).groupBy("outcome")
+    ingest.write_landing(payments, out)
+    outcomes = payments.sparkSession.read.schema("outcome string").parquet(out)
+    counts = {r["outcome"]: r["rows"] for r in outcomes.groupBy("outcome")
               .agg(F.count(F.lit(1)).alias("rows")).collect()}
     log.info("landed payments: %d accepted, %d quarantined",
              counts.get(ingest.CLEAN, 0), counts.get(ingest.QUARANTINE, 0))
@@ -44,6 +49,12 @@ def ingest_payments(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return ingest.read_landing_clean(spark, out)
 
 
+def ingest_payments_csv(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Typed, validated payments from a CSV file with a header, as written to the clean table."""
+    out = land(read_payments_csv(spark, csv_path), out_dir or job_folder(spark, "csv_landing"))
+    return ingest.read_landing_clean(spark, out)
+
+
 def quarantine_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refused payment rows with their reason, as written to the quarantine table."""
     out = out_dir or job_folder(spark, "quarantine")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.config import DEFAULT_SEED, DEFAULT_SNAPSHOT, job_folder, materialize, sized_partitions
 from riskloom.operators import metrics, models, sampling, scoring
 from riskloom.plans import segments
+from riskloom.plans.scoring import score_requests_batch
 from riskloom.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -110,3 +111,12 @@ def credit_risk_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str |
         out, key=KEY,
     )
     return read_table(spark, out)
+
+
+def score_requests_with_trained_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                      snapshot: _dt.datetime = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Train on payments, save both models, load the better one and score the request table with it."""
+    root = out_dir or job_folder(spark, "train_and_score")
+    target = segments.build_proxy_target_to(spark, tables_dir, f"{root}/target", snapshot)
+    trained = train_models(spark, read_table(spark, target.model_ready), root)
+    return score_requests_batch(spark, tables_dir, trained.model_paths[trained.best], f"{root}/request_scores")

@@ -46,6 +46,13 @@ def read_payments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PAYMENTS_SCHEMA).parquet(path).select(*PAYMENT_COLUMNS)
 
 
+# Field texts that mean a missing value, as common data-frame tools write them.
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+
 def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headered CSV payments, binding by header name and casting per column.
 
@@ -55,19 +62,21 @@ def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.option("header", True)
         .option("mode", "PERMISSIVE")
-        .option("nullValue", "")
+        .option("multiLine", True)
+        .option("escape", '"')
         .csv(path)
     )
     missing = [c for c in ("CustomerId", "TransactionStartTime", "Amount", "Value") if c not in raw.columns]
     if missing:
         raise ValueError(f"payments file {path} lacks required columns {missing}")
-    tokens = ["NA", "NaN", "nan", "null", "NULL", "N/A", "n/a"]
     cols = []
     for field in PAYMENTS_SCHEMA.fields:
         if field.name in raw.columns:
             c = F.col(f"`{field.name}`")
-            if field.name != "TransactionStartTime":
-                c = F.when(c.isin(tokens), F.lit(None)).otherwise(c)
+            c = F.when(~c.isin(MISSING_TOKENS), c)
+            if isinstance(field.dataType, T.IntegerType):
+                # Integer codes may be written as decimals, such as 2.0.
+                c = c.try_cast("double")
             cols.append(c.try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))

@@ -27,25 +27,3 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
     except AnalysisException as err:
         raise MissingTableError(f"no readable table at {path}: run the job that writes it first") from err
-
-
-def read_json_rows(spark: SparkSession, path: str, what: str) -> DataFrame:
-    """Read small JSON metadata rows; fail clearly when they are absent."""
-    try:
-        return spark.read.json(path)
-    except AnalysisException as err:
-        raise MissingTableError(f"no readable {what} at {path}") from err
-
-
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered CSV with every column as text, keeping white space."""
-    try:
-        return (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-    except AnalysisException as err:
-        raise MissingTableError(f"no readable file at {path}") from err
