@@ -22,9 +22,15 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back."""
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    These tables hold much text, which zstd keeps about a third smaller than
+    Spark's default.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    return config.materialize(spark, df, name)
+    path = config.job_folder(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
 
 
 def tokenizer_path(name: str) -> str:
