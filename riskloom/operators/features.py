@@ -17,7 +17,7 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.rfm import MISSING
@@ -56,6 +56,43 @@ def one_hot_name(column: str, value: str) -> str:
     return f"{column}_{value}"
 
 
+def population_statistics(customers: DataFrame) -> DataFrame:
+    """Mean and deviation of the numeric features before scaling, and the share of each category value.
+
+    One row per feature: feature, numeric, mean, deviation (null for category values).
+    """
+    logged = log_transformed(customers)
+    numbers = logged.agg(*[
+        F.struct(
+            F.lit(c).alias("feature"), F.lit(True).alias("numeric"), F.avg(c).alias("mean"),
+            F.when(F.min(c) == F.max(c), F.lit(0.0)).otherwise(F.stddev_pop(c)).alias("deviation"),
+        ).alias(c)
+        for c in NUMERIC_FEATURES
+    ]).select(F.inline(F.array(*NUMERIC_FEATURES)))
+    values = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in CATEGORICAL_FEATURES])
+    counts = customers.select(F.inline(values)).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("column"))
+    shares = counts.select(
+        F.concat_ws("_", "column", "value").alias("feature"), F.lit(False).alias("numeric"), share.alias("mean"),
+        F.lit(None).cast("double").alias("deviation"),
+    )
+    return numbers.unionByName(shares)
+
+
+def population_shift(fitted: DataFrame, new: DataFrame) -> DataFrame:
+    """Compare two ``population_statistics``: how far each feature has moved, in fitted deviations."""
+    old = fitted.select("feature", "numeric", F.col("mean").alias("fitted_mean"), F.col("deviation").alias("fitted_deviation"))
+    now = new.select("feature", F.col("numeric").alias("is_number"), F.col("mean").alias("new_mean"), F.col("deviation").alias("new_deviation"))
+    joined = old.join(now, "feature", "full")
+    category = ~F.coalesce("numeric", "is_number")
+    means = {c: F.when(category, F.coalesce(c, F.lit(0.0))).otherwise(F.col(c)) for c in ("fitted_mean", "new_mean")}
+    divisor = F.when(category | (F.col("fitted_deviation") == 0), F.lit(1.0)).otherwise(F.col("fitted_deviation"))
+    return joined.withColumn("in_transform", F.col("numeric").isNotNull()).withColumns(means).select(
+        "feature", "fitted_mean", "new_mean", "fitted_deviation", "new_deviation",
+        ((F.col("new_mean") - F.col("fitted_mean")) / divisor).alias("shift"), "in_transform",
+    )
+
+
 class _FeatureParams(Params):
     keyColumn = Param(Params._dummy(), "keyColumn", "customer key column", TypeConverters.toString)
     numericColumns = Param(Params._dummy(), "numericColumns", "numeric columns to scale", TypeConverters.toListString)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Model
@@ -190,17 +191,18 @@ def tune_logistic(folded: DataFrame, features: list[str], label: str = "is_high_
             train = data.filter(F.col("fold") != k)
             model = fit_logistic(train, features, label, C=c, rows=total - sizes.get(k, 0), tol=TUNING_TOL)
             held = model.score(data.filter(F.col("fold") == k))
-            auc = roc_auc(held, label, "probability", []).first()["roc_auc"]
-            return c, k, auc
+            return held.select(F.lit(float(c)).alias("C"), "fold", label, "probability")
 
         tasks = [(c, k) for c in grid for k in range(folds)]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(one, tasks))
+            held_out = reduce(DataFrame.unionByName, pool.map(one, tasks))
+        # All fits are judged together, so ranking the scores takes one job and not one per fit.
+        found = {(r["C"], r["fold"]): r["roc_auc"] for r in roc_auc(held_out, label, "probability", ["C", "fold"]).collect()}
     finally:
         data.unpersist()
     means = []
     for c in grid:
-        aucs = [a for cc, _, a in results if cc == c]
+        aucs = [found.get((float(c), k)) for k in range(folds)]
         means.append((float(c), None if any(a is None for a in aucs) else sum(aucs) / len(aucs)))
     best = None
     for c, m in means:

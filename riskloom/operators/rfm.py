@@ -42,7 +42,7 @@ MISSING = "Missing"
 _DAY_US = 86_400_000_000
 
 
-def recency_days(last_event: Column, snapshot: _dt.datetime) -> Column:
+def recency_days(last_event: Column, snapshot: _dt.datetime | Column) -> Column:
     """Whole days from the last event to the snapshot, floored; negative after it."""
     elapsed = F.unix_micros(F.lit(snapshot).cast("timestamp")) - F.unix_micros(last_event)
     return F.floor(elapsed / F.lit(_DAY_US)).cast("bigint")
@@ -54,9 +54,15 @@ def _modal(column: str) -> Column:
     return F.coalesce(F.mode(F.col(column), True).cast("string"), F.lit(MISSING))
 
 
-def customer_rfm(accepted: DataFrame, snapshot: _dt.datetime = DEFAULT_SNAPSHOT) -> DataFrame:
-    """One row per customer from accepted payments (see ``accepted_payments``)."""
-    agg = accepted.groupBy("CustomerId").agg(
+def customer_rfm(
+    accepted: DataFrame, snapshot: _dt.datetime | Column = DEFAULT_SNAPSHOT, within: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per customer from accepted payments (see ``accepted_payments``).
+
+    With ``within``, one row per customer and value of those columns, which
+    ``snapshot`` may be one of.
+    """
+    agg = accepted.groupBy(*within, "CustomerId").agg(
         F.count("event_time").alias("Frequency"),
         F.coalesce(F.sum("Value"), F.lit(0.0)).alias("Total_Value"),
         F.avg("Value").alias("Avg_Value"),
@@ -65,7 +71,7 @@ def customer_rfm(accepted: DataFrame, snapshot: _dt.datetime = DEFAULT_SNAPSHOT)
         *[_modal(src).alias(dst) for dst, src in MODE_SOURCES.items()],
         F.max("event_time").alias("last_event"),
     )
-    return agg.withColumn("Recency", recency_days(F.col("last_event"), snapshot)).select(*RFM_COLUMNS)
+    return agg.withColumn("Recency", recency_days(F.col("last_event"), snapshot)).select(*within, *RFM_COLUMNS)
 
 
 def channel_mix(accepted: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.names import column
 from riskloom.operators.models import RiskModel, linear_probability
 
 # A JSON number, or a string spelling one: optional sign, digits with an
@@ -34,6 +35,13 @@ MSG_NOT_OBJECT = "body is not a JSON object with a 'features' object"
 MSG_BAD_VALUE = "every feature value must be a number or a numeric string"
 
 
+def _last_values(pairs: Column) -> Column:
+    """The map without repeated names, each with its last value, as JSON readers take them."""
+    names = F.map_keys(pairs)
+    last = F.filter(F.map_entries(pairs), lambda pair, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), pair["key"]))
+    return F.map_from_entries(last)
+
+
 def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``feature_map`` (name -> double), ``valid``, ``error`` and ``features`` (count)."""
     # Read as the only element of an array, so that text after the object is an error too.
@@ -56,7 +64,7 @@ def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
             "features": F.when(F.col("error").isNull(), F.size(F.array_distinct(F.map_keys("_raw_map")))).cast("int"),
             "feature_map": F.when(
                 F.col("error").isNull(),
-                F.transform_values("_raw_map", lambda k, v: v.try_cast("double")),
+                F.transform_values(_last_values(F.col("_raw_map")), lambda k, v: v.try_cast("double")),
             ),
         }
     ).drop("_raw_map")
@@ -96,6 +104,30 @@ def align_features(parsed: DataFrame, features: list[str]) -> DataFrame:
     )
 
 
+def audit_features(parsed: DataFrame, table: DataFrame, key: str = "CustomerId") -> DataFrame:
+    """Per feature name: how many valid requests send it, and how far it is from the customer's own value.
+
+    ``table`` is the customers' feature table; its columns but the key are the model's features.
+    """
+    valid = parsed.where("valid").select(key, "feature_map")
+    total = valid.count()
+    expected = [name for name in table.columns if name != key]
+    names = table.sparkSession.createDataFrame([(name,) for name in expected], "feature string").withColumn("in_model", F.lit(True))
+    sent = valid.select(F.explode(F.map_keys("feature_map")).alias("feature")).groupBy("feature").agg(F.count("*").alias("sent"))
+    own = table.select(key, F.array(*[column(name).cast("double") for name in expected]).alias("own"))
+    values = F.array(*[
+        F.struct(F.lit(name).alias("feature"), F.abs(feature_value(F.col("feature_map"), name) - F.col("own")[i]).alias("gap"))
+        for i, name in enumerate(expected)
+    ])
+    gaps = valid.join(own, key).select(F.inline(values)).groupBy("feature")
+    gaps = gaps.agg(F.count("gap").alias("compared"), F.avg("gap").alias("mean_difference"))
+    count = F.coalesce("sent", F.lit(0))
+    return names.join(sent, "feature", "full").join(gaps, "feature", "left").select(
+        "feature", F.coalesce("in_model", F.lit(False)).alias("in_model"), count.alias("sent"), (total - count).alias("absent"),
+        F.coalesce("compared", F.lit(0)).alias("compared"), "mean_difference",
+    )
+
+
 def risk_columns(model: RiskModel) -> list[Column]:
     """Response columns from ``probability``: name, class (p > 0.5), rounded p, status."""
     cls = (F.col("probability") > 0.5).cast("int")

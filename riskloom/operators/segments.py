@@ -196,3 +196,20 @@ def label_prevalence(labels: DataFrame) -> DataFrame:
         "customers",
         F.when(F.col("customers") > 0, F.col("high_risk") * 100.0 / F.col("customers")).alias("pct"),
     )
+
+
+def transition_shares(customers: DataFrame, before: str, after: str) -> DataFrame:
+    """Customers per pair of segments, with shares among those that have both.
+
+    The windows cover the table of pairs, which has at most (k + 1) squared rows.
+    """
+    pairs = customers.groupBy(before, after).agg(F.count(F.lit(1)).alias("customers"))
+    both = F.col(before).isNotNull() & F.col(after).isNotNull()
+    every = Window.partitionBy()
+    total = F.sum(F.when(both, F.col("customers"))).over(every)
+    moved = F.sum(F.when(both & (F.col(before) != F.col(after)), F.col("customers")).otherwise(0)).over(every)
+    return pairs.select(
+        before, after, "customers",
+        F.when(both, F.col("customers") / total).alias("share"),
+        (moved / total).alias("changed_share"),
+    )

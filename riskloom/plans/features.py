@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SNAPSHOT, job_folder, materialize
 from riskloom.operators import ingest, rfm
-from riskloom.operators.features import CustomerFeatureModel, CustomerFeatureScaler
+from riskloom.operators.features import (
+    CustomerFeatureModel,
+    CustomerFeatureScaler,
+    population_shift,
+    population_statistics,
+)
 from riskloom.plans.customers import CUSTOMER_RFM_SQL as _RFM
 from riskloom.plans.landing import land_payments, load_payments
 from riskloom.sources.tables import MissingTableError, read_table, write_table
@@ -108,6 +113,30 @@ def apply_saved_feature_transform(
     return reloaded.transform(rfm.customer_rfm(accepted, snapshot))
 
 
+def feature_drift_report(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    cutoff: _dt.datetime = DEFAULT_FIT_CUTOFF,
+    snapshot: _dt.datetime = DEFAULT_SNAPSHOT,
+) -> DataFrame:
+    """How far customers have shifted from those that the saved transform was fitted on."""
+    root = out_dir or job_folder(spark, "feature_drift")
+    accepted = ingest.accepted_payments(load_payments(spark, tables_dir))
+    early = materialize(spark, rfm.customer_rfm(accepted.where(F.col("IngestedAt") < F.lit(cutoff)), snapshot), "early_customers")
+    save_feature_model(fit_feature_model(early), f"{root}/feature_transform")
+    write_table(population_statistics(early), f"{root}/fitted_population", key="feature")
+    return compare_population(spark, tables_dir, f"{root}/fitted_population", snapshot)
+
+
+def compare_population(
+    spark: SparkSession, tables_dir: str, fitted_population: str, snapshot: _dt.datetime = DEFAULT_SNAPSHOT
+) -> DataFrame:
+    """Compare all customers with the population statistics saved beside a transform."""
+    customers = _customers(spark, tables_dir, snapshot)
+    return population_shift(read_table(spark, fitted_population), population_statistics(customers))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
 # ---------------------------------------------------------------------------

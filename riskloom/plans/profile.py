@@ -93,8 +93,8 @@ def profile_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every profile in one long table: (section, item, statistic, value as text).
 
     The sections follow the exploratory report: shape, column types and
-    counts, numeric summaries, debit/credit split, top categories, strong
-    correlations, missing values and box-plot outliers.
+    counts, numeric summaries, debit/credit split, top categories, all and strong
+    correlations, histograms, densities, missing values and box-plot outliers.
     """
     payments = load_payments(spark, tables_dir)
 
@@ -119,6 +119,16 @@ def profile_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
         melt("strong_correlations",
              profiling.strong_correlations(payments).withColumn("item", F.concat_ws(":", "column_a", "column_b")),
              "item", ["r"]),
+        melt("correlations",
+             profiling.correlation_matrix(payments).withColumn("item", F.concat_ws(":", "column_a", "column_b")),
+             "item", ["r"]),
+        melt("amount_histogram",
+             profiling.amount_histogram(payments).withColumn("item", F.concat_ws(":", "side", "bin")),
+             "item", ["lower", "upper", "rows"]),
+        melt("value_log_histogram", profiling.value_log_histogram(payments), "bin", ["lower", "upper", "rows"]),
+        melt("amount_density",
+             profiling.kernel_density(payments).withColumn("item", F.concat_ws(":", "series", "point")),
+             "item", ["x", "density"]),
         melt("missing", profiling.missing_values(payments), "column", ["missing"]),
         melt("outliers", profiling.box_outliers(payments), "column",
              ["q1", "q3", "iqr", "lower_fence", "upper_fence", "lower_whisker", "upper_whisker", "outliers"]),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SNAPSHOT, job_folder, materialize
 from riskloom.functions.names import column
-from riskloom.operators import segments
+from riskloom.operators import ingest, rfm, segments
 from riskloom.plans import features
+from riskloom.plans.landing import load_payments
 from riskloom.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -39,12 +40,6 @@ def _segment(wide: DataFrame, seeds=segments.DEFAULT_SEEDS, max_iter: int = segm
     return runs, assigned, ranked, points
 
 
-def _scaled_with_raw(spark: SparkSession, tables_dir: str, snapshot: _dt.datetime) -> DataFrame:
-    customers = features._customers(spark, tables_dir, snapshot)
-    model = features.fit_feature_model(customers, categorical=False)
-    return model.transform_with(customers, RAW, one_hot=False)
-
-
 def kmeans_restart_costs(spark: SparkSession, tables_dir: str, snapshot: _dt.datetime = DEFAULT_SNAPSHOT) -> DataFrame:
     """Cost and smallest segment of every seeded restart, and which one is kept."""
     customers = features._customers(spark, tables_dir, snapshot)
@@ -58,7 +53,13 @@ def kmeans_restart_costs(spark: SparkSession, tables_dir: str, snapshot: _dt.dat
 
 def segment_customers(spark: SparkSession, tables_dir: str, snapshot: _dt.datetime = DEFAULT_SNAPSHOT) -> DataFrame:
     """Each customer's segment, numbered from worst (0) to best."""
-    _, assigned, ranked, points = _segment(_scaled_with_raw(spark, tables_dir, snapshot))
+    return segment_table(spark, features._customers(spark, tables_dir, snapshot))
+
+
+def segment_table(spark: SparkSession, customers: DataFrame) -> DataFrame:
+    """Segments of a written customer table, scaled by itself."""
+    model = features.fit_feature_model(customers, categorical=False)
+    _, assigned, ranked, points = _segment(model.transform_with(customers, RAW, one_hot=False))
     try:
         ranked = materialize(spark, ranked, "segment_profile")
         return materialize(spark, segments.renumber_by_rank(assigned.select("CustomerId", "cluster"), ranked),
@@ -67,6 +68,26 @@ def segment_customers(spark: SparkSession, tables_dir: str, snapshot: _dt.dateti
         points.unpersist()
 
 
+# Two windows of landing time, start included and end excluded, of equal length.
+DEFAULT_WINDOWS = tuple(
+    (_dt.datetime(2018, *start, tzinfo=_dt.timezone.utc), _dt.datetime(2018, *end, tzinfo=_dt.timezone.utc))
+    for start, end in (((9, 21), (11, 5)), ((11, 5), (12, 20)))
+)
+
+
+def segment_stability(
+    spark: SparkSession, tables_dir: str, windows: tuple[tuple[_dt.datetime, _dt.datetime], ...] = DEFAULT_WINDOWS
+) -> DataFrame:
+    """How many customers move from one segment to another between two windows of payments."""
+    accepted = ingest.accepted_payments(load_payments(spark, tables_dir))
+    sides = []
+    for (start, end), name in zip(windows, ("segment_before", "segment_after")):
+        landed = accepted.where((F.col("IngestedAt") >= F.lit(start)) & (F.col("IngestedAt") < F.lit(end)))
+        found = segment_table(spark, materialize(spark, rfm.customer_rfm(landed, end), "window_customers"))
+        sides.append(found.select("CustomerId", F.col("cluster").alias(name)))
+    return segments.transition_shares(sides[0].join(sides[1], "CustomerId", "full"), "segment_before", "segment_after")
+
+
 @dataclass
 class ProxyTarget:
     """Where ``build_proxy_target_to`` wrote its tables, and what it reports."""

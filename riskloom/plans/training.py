@@ -45,6 +45,18 @@ class TrainedModels:
     tuning: DataFrame
 
 
+def fit_tuned_logistic(
+    spark: SparkSession, train: DataFrame, seed: int = DEFAULT_SEED, c_grid=models.DEFAULT_C_GRID
+) -> tuple[DataFrame, models.RiskModel]:
+    """Choose the penalty by cross-validation and fit on all of ``train``; returns (tuning table, model)."""
+    feats = feature_columns(train)
+    folded = materialize(spark, sampling.stratified_folds(train, 3, LABEL, KEY, seed), "folds")
+    rows = folded.count()
+    folded = sized_partitions(folded, rows)
+    tuning, best_c = models.tune_logistic(folded, feats, LABEL, c_grid, parallelism=len(c_grid) * 3)
+    return tuning, models.fit_logistic(folded, feats, LABEL, C=best_c, rows=rows)
+
+
 def train_models(
     spark: SparkSession, labelled: DataFrame, root: str, seed: int = DEFAULT_SEED,
     c_grid=models.DEFAULT_C_GRID, trees: dict | None = None,
@@ -56,13 +68,9 @@ def train_models(
     split = sized_partitions(split, rows)
     train = split.filter(F.col("part") == "train").drop("part")
     test = split.filter(F.col("part") == "test").drop("part")
-    folded = materialize(spark, sampling.stratified_folds(train, 3, LABEL, KEY, seed), "folds")
-    folded = sized_partitions(folded, rows)
-    train_rows = folded.count()
 
     def logistic_branch():
-        tuning, best_c = models.tune_logistic(folded, feats, LABEL, c_grid, parallelism=len(c_grid) * 3)
-        return tuning, models.fit_logistic(train, feats, LABEL, C=best_c, rows=train_rows)
+        return fit_tuned_logistic(spark, train, seed, c_grid)
 
     def boosted_branch():
         return models.fit_boosted_trees(train, feats, LABEL, seed, **(trees or {}))

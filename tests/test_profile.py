@@ -120,7 +120,8 @@ def test_approx_box_outliers_bounds(spark, sf001):
 
 def test_profile_payments_has_every_section(spark, sf0001):
     sections = {r[0] for r in profile.profile_payments(spark, sf0001).select("section").distinct().collect()}
-    assert {"shape", "columns", "numeric", "debit_credit", "top_categories", "missing", "outliers"} <= sections
+    assert {"shape", "columns", "numeric", "debit_credit", "top_categories", "missing", "outliers",
+            "correlations", "amount_histogram", "value_log_histogram", "amount_density"} <= sections
 
 
 def test_distinct_estimate_within_two_percent_on_larger_table(spark):
