@@ -60,22 +60,26 @@ def complete_rows(df: DataFrame, columns: list[str] = SEGMENT_FEATURES) -> DataF
 ROWS_PER_PARTITION = 500_000
 
 
-def segment_points(df: DataFrame, key: str = "CustomerId", columns: list[str] = SEGMENT_FEATURES,
-                   partitions: int | None = None, carry: list[str] | None = None) -> DataFrame:
-    """Key, a ``features`` vector and any ``carry`` columns, laid out by key hash
-    and sorted within partitions.
-
-    The layout depends only on the set of rows, so seeded fits do not depend
-    on the order rows arrived in. Carried columns ride along so later steps
-    need no join back to the customer table.
-    """
+def segment_vectors(df: DataFrame, key: str = "CustomerId", columns: list[str] = SEGMENT_FEATURES,
+                    carry: list[str] | None = None) -> DataFrame:
+    """Key, a ``features`` vector and any ``carry`` columns of the complete rows; a projection."""
     extra = [c for c in (carry or []) if c not in (key, *columns)]
     rows = complete_rows(df.select(key, *columns, *[column(c) for c in extra]), columns)
-    n = partitions or max(1, -(-rows.count() // ROWS_PER_PARTITION))
     assembled = VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="error").transform(rows)
     kept = extra + [c for c in columns if c in (carry or [])]
-    return assembled.select(key, "features", *[column(c) for c in kept]) \
-        .repartition(n, key).sortWithinPartitions(key)
+    return assembled.select(key, "features", *[column(c) for c in kept])
+
+
+def segment_points(df: DataFrame, key: str = "CustomerId", columns: list[str] = SEGMENT_FEATURES,
+                   partitions: int | None = None) -> DataFrame:
+    """Key and ``features`` vector, laid out by key hash and sorted within partitions.
+
+    The layout depends only on the set of rows, so seeded fits do not depend
+    on the order rows arrived in.
+    """
+    vectors = segment_vectors(df, key, columns)
+    n = partitions or max(1, -(-complete_rows(df, columns).count() // ROWS_PER_PARTITION))
+    return vectors.repartition(n, key).sortWithinPartitions(key)
 
 
 def kmeans_restarts(

@@ -27,17 +27,18 @@ RAW = {c: f"raw_{c}" for c in segments.PROFILE_COLUMNS}
 def _segment(wide: DataFrame, seeds=segments.DEFAULT_SEEDS, max_iter: int = segments.DEFAULT_MAX_ITER):
     """Cluster a feature table that carries its raw profile columns.
 
-    Returns the restarts, the assignments (every input column plus
-    ``cluster``) and the ranked k-row profile. The only shuffle of
-    customer rows is the deterministic layout of the k-means input.
+    Returns the assignments (every input column plus ``cluster``) and the
+    ranked k-row profile. Only keys and vectors are shuffled and cached for
+    the fits; the chosen model is then applied to the table itself.
     """
     carry = [c for c in wide.columns if c != "CustomerId"]
-    points = segments.segment_points(wide, carry=carry).persist(StorageLevel.MEMORY_AND_DISK)
-    runs = segments.kmeans_restarts(points, seeds=seeds, max_iter=max_iter)
-    best = segments.best_restart(runs)
-    assigned = segments.assign_segments(best.model, points, carry=carry)
-    ranked = segments.rank_segments(segments.carried_profile(assigned, RAW))
-    return runs, assigned, ranked, points
+    points = segments.segment_points(wide).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        best = segments.best_restart(segments.kmeans_restarts(points, seeds=seeds, max_iter=max_iter))
+    finally:
+        points.unpersist()
+    assigned = segments.assign_segments(best.model, segments.segment_vectors(wide, carry=carry), carry=carry)
+    return assigned, segments.rank_segments(segments.carried_profile(assigned, RAW))
 
 
 def kmeans_restart_costs(spark: SparkSession, tables_dir: str, snapshot: _dt.datetime = DEFAULT_SNAPSHOT) -> DataFrame:
@@ -59,13 +60,9 @@ def segment_customers(spark: SparkSession, tables_dir: str, snapshot: _dt.dateti
 def segment_table(spark: SparkSession, customers: DataFrame) -> DataFrame:
     """Segments of a written customer table, scaled by itself."""
     model = features.fit_feature_model(customers, categorical=False)
-    _, assigned, ranked, points = _segment(model.transform_with(customers, RAW, one_hot=False))
-    try:
-        ranked = materialize(spark, ranked, "segment_profile")
-        return materialize(spark, segments.renumber_by_rank(assigned.select("CustomerId", "cluster"), ranked),
-                           "segments")
-    finally:
-        points.unpersist()
+    assigned, ranked = _segment(model.transform_with(customers, RAW, one_hot=False))
+    ranked = materialize(spark, ranked, "segment_profile")
+    return materialize(spark, segments.renumber_by_rank(assigned.select("CustomerId", "cluster"), ranked), "segments")
 
 
 # Two windows of landing time, start included and end excluded, of equal length.
@@ -112,19 +109,16 @@ def build_proxy_target_to(
     # Scaled features are a projection of the customer table, so the raw
     # profile columns come along without a join.
     wide = model.transform_with(customers, RAW)
-    _, assigned, ranked, points = _segment(wide, seeds, max_iter)
-    try:
-        # The ranked profile has one row per segment; it is written as the
-        # cluster report and broadcast to label the customers.
-        write_table(ranked, f"{root}/segment_profile")
-        ranked = read_table(spark, f"{root}/segment_profile")
-        flags = F.broadcast(ranked.select("cluster", (F.col("rank") == 1).cast("int").alias("is_high_risk")))
-        model_ready = f"{root}/model_ready"
-        labelled = assigned.join(flags, "cluster", "inner").select(
-            "CustomerId", *[column(c) for c in feature_cols], "is_high_risk")
-        write_table(labelled, model_ready, key="CustomerId")
-    finally:
-        points.unpersist()
+    assigned, ranked = _segment(wide, seeds, max_iter)
+    # The ranked profile has one row per segment; it is written as the
+    # cluster report and broadcast to label the customers.
+    write_table(ranked, f"{root}/segment_profile")
+    ranked = read_table(spark, f"{root}/segment_profile")
+    flags = F.broadcast(ranked.select("cluster", (F.col("rank") == 1).cast("int").alias("is_high_risk")))
+    model_ready = f"{root}/model_ready"
+    labelled = assigned.join(flags, "cluster", "inner").select(
+        "CustomerId", *[column(c) for c in feature_cols], "is_high_risk")
+    write_table(labelled, model_ready, key="CustomerId")
     written = read_table(spark, model_ready)
     total = customers.count()
     kept = written.count()

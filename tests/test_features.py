@@ -163,7 +163,7 @@ def test_category_names_with_dots_and_backticks(spark, scratch_dir):
     df = spark.createDataFrame(rows, _customers(spark).schema)
     model = CustomerFeatureScaler().fit(df)
     wide = model.transform_with(df, {"Recency": "raw_Recency"})
-    points = seg.segment_points(wide, carry=[c for c in wide.columns if c != "CustomerId"])
+    points = seg.segment_vectors(wide, carry=[c for c in wide.columns if c != "CustomerId"])
     run = seg.kmeans_restarts(points, seeds=(42,))[0]
     assigned = seg.assign_segments(run.model, points, carry=model.feature_names())
     assert "Most_Used_Category_tv.subscription" in assigned.columns and assigned.count() == len(rows)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import metrics, models, sampling, segments
-from riskloom.plans import features, segments as segment_plans, training
+from riskloom.plans import customers, features, segments as segment_plans, training
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +77,37 @@ def test_end_to_end_quality(spark, sf001, scratch_dir):
     assert (metrics_table["roc_auc"] >= 0.95).all() and (metrics_table["accuracy"] >= 0.9).all()
     reloaded = models.RiskModel.load(spark, f"{scratch_dir}/chosen_model")
     assert reloaded.name == scores["model_used"].iloc[0]
+
+
+def test_segments_are_numbered_from_worst_to_best(spark, sf0001):
+    found = segment_plans.segment_customers(spark, sf0001)
+    means = found.join(customers.customer_rfm(spark, sf0001), "CustomerId").groupBy("cluster").agg(
+        F.avg("Recency").alias("r"), F.avg("Frequency").alias("f"), F.avg("Total_Value").alias("v"))
+    rows = sorted(means.collect(), key=lambda row: (-row["r"], row["f"], row["v"]))
+    assert [row["cluster"] for row in rows] == [0, 1, 2]
+
+
+def test_restart_costs_keep_the_cheapest(spark, sf0001):
+    rows = segment_plans.kmeans_restart_costs(spark, sf0001).collect()
+    kept = [row for row in rows if row["kept"]]
+    assert [row["seed"] for row in rows] == list(segments.DEFAULT_SEEDS) and len(kept) == 1
+    assert kept[0]["cost"] == min(row["cost"] for row in rows)
+
+
+def test_tuning_scores_match_separate_fits(spark):
+    values = np.random.default_rng(5).normal(size=(90, 2))
+    rows = [(f"c{i}", float(a), float(b), int(a + b / 2 + (i % 5 - 2) / 2 > 0), i % 3) for i, (a, b) in enumerate(values)]
+    folded = spark.createDataFrame(rows, "CustomerId string, a double, b double, is_high_risk int, fold int")
+    grid = (0.01, 10.0)
+    table, chosen = models.tune_logistic(folded, ["a", "b"], grid=grid)
+    means = {}
+    for c in grid:
+        areas = []
+        for fold in range(3):
+            model = models.fit_logistic(folded.where(F.col("fold") != fold), ["a", "b"], C=c, tol=models.TUNING_TOL)
+            held = model.score(folded.where(F.col("fold") == fold)).select("is_high_risk", "probability").toPandas()
+            high, low = (held.loc[held["is_high_risk"] == y, "probability"].to_numpy() for y in (1, 0))
+            areas.append(((high[:, None] > low) + (high[:, None] == low) / 2).mean())
+        means[c] = np.mean(areas)
+    assert {row["C"]: pytest.approx(row["mean_auc"]) for row in table.collect()} == means
+    assert chosen == max(grid, key=means.get)
