@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import explain, features as feature_ops, models, scoring, segments
-from riskloom.plans import customers, features, review, segments as segment_plans
+from riskloom.plans import customers, features, review, scoring as request_plans, segments as segment_plans
 from tests.compare import assert_same, duckdb_result
 
 
@@ -110,3 +110,10 @@ def test_backtest_foresees_high_risk(spark, sf001, scratch_dir):
     assert forecast.count() == forecast.select("CustomerId").distinct().count() > 0
     assert forecast.where(F.col("predicted_class") != (F.col("high_risk_probability") > 0.5).cast("int")).isEmpty()
     assert spark.read.parquet(f"{scratch_dir}/metrics").first()["roc_auc"] >= 0.8
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_request_tables_match_sql(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    assert_same(request_plans.validate_score_requests(spark, tables), duckdb_result(tables, request_plans.VALIDATE_SCORE_REQUESTS_SQL))
+    assert_same(request_plans.align_request_features(spark, tables), duckdb_result(tables, request_plans.ALIGN_REQUEST_FEATURES_SQL))
