@@ -4,7 +4,9 @@ A byte-level BPE tokenizer never merges across the start of a word: a single
 space in front of a visible character always opens a new pre-token. Text cut
 at those spaces therefore gives the same ids piece by piece as in one go, and
 since few pieces are new, each distinct one is handed to the tokenizer once
-and then looked up.
+and then looked up. Most new pieces are plain words and signs; the
+vocabulary's merge rules are applied to those directly, which spares the
+tokenizer's general splitting.
 """
 
 from __future__ import annotations
@@ -12,16 +14,23 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Pieces remembered per Python worker; beyond it the memory starts afresh.
-MEMO_PIECES = 400_000
+# Pieces remembered per Python worker; beyond it those seen in one text only are forgotten.
+MEMO_PIECES = 600_000
 
 _WORD_START = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
+# A word in Latin letters with ASCII signs after it, and perhaps another on the next line. Each part
+# is a pre-token; apostrophes are left out, as they could begin one with the letters after them.
+_LETTERS, _SIGNS = "[A-Za-zÀ-ÖØ-öø-ɏ]+", r"[!-&(-/:-@\[-`{-~]*"
+_PLAIN = re.compile(f"( {_LETTERS})({_SIGNS})(?:(\n)({_LETTERS})({_SIGNS}))?")
+# Byte-level vocabularies write bytes without a visible character as the characters from 256 on.
+_VISIBLE = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b == 32 or not chr(b).isprintable())}
 
 
 def cut(text: str) -> list[str]:
@@ -46,6 +55,8 @@ def read_vocabulary(path: str) -> str:
     for token in state.get("added_tokens", []):
         if token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]):
             raise ValueError(f"{path} has a special token that reaches over white space: {token['content']!r}")
+        if not re.match(r"[^\w\s]+\w", token["content"]):
+            raise ValueError(f"{path} has a special token that can be part of plain words or signs: {token['content']!r}")
     return content
 
 
@@ -58,23 +69,53 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.merges = self.tokenizer.model
+        self.sign_ids = lru_cache(maxsize=10_000)(self.pre_token_ids)
         self.known: dict[str, bytes] = {}
+        self.once: set[str] = set()
+
+    def pre_token_ids(self, pre_token: str) -> list[int]:
+        """Ids of a single pre-token."""
+        if pre_token.isascii() and pre_token.isprintable():
+            visible = pre_token.replace(" ", chr(_VISIBLE[32]))
+        else:
+            visible = pre_token.encode().decode("latin-1").translate(_VISIBLE)
+        return [token.id for token in self.merges.tokenize(visible)]
+
+    def plain_ids(self, match: re.Match[str]) -> list[int]:
+        """Ids of a piece of plain words and signs."""
+        word, signs, line_break, next_word, next_signs = match.groups("")
+        ids = self.pre_token_ids(word) + self.sign_ids(signs)
+        return ids + self.sign_ids(line_break) + self.pre_token_ids(next_word) + self.sign_ids(next_signs) if line_break else ids
 
     def piece_ids(self, pieces: list[str]) -> list[list[int]]:
         """Ids of each piece, taken as text of its own."""
-        return [found.ids for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        plain = list(map(_PLAIN.fullmatch, pieces))
+        others = [piece for piece, match in zip(pieces, plain) if match is None]
+        found = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else ())
+        return [self.plain_ids(match) if match else next(found).ids for match in plain]
+
+    def forget(self) -> None:
+        """Make room for new pieces."""
+        for piece in self.once:
+            del self.known[piece]
+        self.once.clear()
+        if len(self.known) > MEMO_PIECES // 2:
+            self.known.clear()
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as packed integers of ``self.dtype``."""
         first, *rest = cut(text)
-        new = list(set(rest).difference(self.known))
+        pieces = set(rest)
+        self.once -= pieces
+        if len(self.known) > MEMO_PIECES:
+            self.forget()
+        new = list(pieces.difference(self.known))
         if new:
-            if len(self.known) > MEMO_PIECES:
-                self.known.clear()
-                new = list(set(rest))
             found = self.piece_ids([f" {piece}" for piece in new])
-            self.known.update((piece, np.array(ids, self.dtype).tobytes()) for piece, ids in zip(new, found))
-        start = np.array(self.piece_ids([first])[0], self.dtype).tobytes() if first else b""
+            self.known.update((piece, array(self.dtype.char, ids).tobytes()) for piece, ids in zip(new, found))
+            self.once.update(new)
+        start = array(self.dtype.char, self.piece_ids([first])[0]).tobytes() if first else b""
         return start + b"".join(map(self.known.__getitem__, rest))
 
 

@@ -34,7 +34,7 @@ def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-ODD_TEXTS = [None, "", "   ", "a", "  two  spaces \n\n x ", "end ", "a<|endoftext|> b", "it's 12 o'clock now\x1cx", "日本 é", prose(3000, 1), prose(50, 2), prose(50, 2)]
+ODD_TEXTS = [None, "", "   ", "a", "  two  spaces \n\n x ", "end ", "a<|endoftext|> b", "it's 12 o'clock now\x1cx", "日本 é", "go on.\nNo, sí. x\ny <|endoftext|>\nz a.b don't _ ü!\n\n é\n", prose(3000, 1), prose(50, 2), prose(50, 2)]
 
 
 def test_token_counts_match_tokenizer(corpus):
@@ -94,7 +94,7 @@ def test_covering_masks_leave_any_positions_free():
 def test_near_duplicates_of_odd_texts(corpus):
     rows = {r.doc_id: r for r in simhash.near_duplicates(corpus(ODD_TEXTS)).collect()}
     assert len(rows) == len(ODD_TEXTS) and rows[0].fingerprint == 0
-    assert rows[2].component == 0 and rows[11].component == 10
+    assert rows[2].component == 0 and rows[12].component == 11
 
 
 def test_components_of_a_long_chain(spark):
