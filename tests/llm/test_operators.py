@@ -133,6 +133,20 @@ def test_similar_lines_keep_the_first(corpus):
     assert [r.n_removed for r in rows] == [0, 1, 0, 1, 1]
 
 
+@pytest.mark.parametrize("crowded", [1000, 3])
+def test_similar_lines_of_a_large_band_all_meet(spark, crowded):
+    """Lines of one template, too different from each other, of which some have a near copy."""
+    lines = [f"{prose(40, 21)} {prose(18, 100 + i)}" for i in range(120)]
+    lines += [f"{line}s" for line in lines[:60]]
+    sets = [{line[i : i + 5] for i in range(len(line) - 4)} for line in lines]
+    alike = {(a, b) for b in range(len(sets)) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert alike == {(i, 120 + i) for i in range(60)}
+    table = spark.createDataFrame([(i * 7919 % 1009, line) for i, line in enumerate(lines)], "id long, line string")
+    links = line_dedup.similar_lines(table, rows=1, crowded=crowded)
+    found = {frozenset((r.node, r.component)) for r in connected_components(links, "a", "b").collect()}
+    assert found == {frozenset((a * 7919 % 1009, b * 7919 % 1009)) for a, b in alike}
+
+
 def test_mix_meets_targets_to_the_word(corpus):
     texts = [prose(20 * (i % 7), i) for i in range(60)] + [None, " "]
     documents = corpus(texts, [["b", "a", None][i % 3] for i in range(62)])
