@@ -23,13 +23,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates: that of the smallest id, then of the smallest hash.
 
-    Of rows that share an id, one stays. A group without any id goes.
+    Rows without an id come last, so they stay only in groups without any id.
     """
     docs = docs.select(*tables.DOCUMENT_COLUMNS)
-    kept = simhash.near_duplicates(docs).where("component = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text", "lang", "source", "n_chars").alias("hash"))
+    placed = docs.withColumn("place", place)
+    kept = simhash.near_duplicates(placed, key="place").where("component = place").select("place.*").distinct()
+    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("hash").alias("kept_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("place.hash") == F.col("kept_hash"))
+    return placed.join(kept, same).dropDuplicates(["doc_id", "kept_hash"]).select(*docs.columns)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

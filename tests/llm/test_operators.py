@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from riskloom.llm import (
     decontamination,
     licences,
@@ -162,6 +164,13 @@ def test_mix_meets_targets_to_the_word(corpus):
     assert {r.doc_id: len(r.text.split()) for r in mixed} == dict(taken)
 
 
+def test_one_document_of_each_near_duplicate_group_stays(spark, corpus):
+    texts = [prose(60, 41), prose(60, 41), prose(60, 42), prose(60, 43), prose(60, 44), prose(60, 44)]
+    documents = corpus(texts).withColumn("doc_id", F.expr("case when doc_id < 2 then null when doc_id < 5 then 7L else 8L end"))
+    kept = corpus_pipeline.keep_one_near_duplicate(spark, documents, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, texts[0]), (7, texts[2]), (7, texts[3]), (7, texts[4])])
+
+
 def test_capped_targets_reshare_the_rest():
     assert mixing.target_sizes([10, 100, 0], [1, 1, 1]) == [30.0, 80.0, 0.0]
     size = np.full(50, 50)
