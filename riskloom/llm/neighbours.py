@@ -7,7 +7,9 @@ neighbours, judged by how close its projections lie to the cell borders. The
 vectors of all visited cells are scored exactly and the best are kept.
 
 Inner products become distances by one more coordinate that brings all vectors
-to the length of the longest. Vectors that are null, empty, zero or hold null
+of similar length to that of the longest of them. Where few vectors have a
+similar length, every query meets them all. Queries that find too few
+neighbours visit more cells, and those that still do meet all vectors. Vectors that are null, empty, zero or hold null
 or non-finite components take no part, and vectors only meet others of their
 own dimension. A query never finds its own id; rows repeated under one id
 count once.
@@ -35,6 +37,10 @@ TABLES = 3
 DIRECTIONS = 4
 CELL_WIDTH = 2.0
 PROBES = 24
+# Lengths that differ by less than this many octaves are similar.
+LENGTH_OCTAVES = 0.25
+# So few vectors of similar length are not dealt to cells.
+FEW_VECTORS = 1024
 # Vectors and queries compared in one go.
 BLOCK_ROWS = 8192
 
@@ -93,34 +99,31 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
-def cell_names(vector: Column, longest: float, probes: int, seed: int) -> Column:
-    """Cells to visit for queries (several probes, scaled to length one) or to be filed in (one probe)."""
+def cell_names(vector: Column, longest: Column, probes: int, seed: int) -> Column:
+    """The likeliest cells of vectors scaled by ``longest``, the greatest length of those like them."""
 
-    def names(vectors: pa.Array) -> pa.Array:
+    def names(vectors: pa.Array, longest: pa.Array) -> pa.Array:
         rows: list[list[int]] = [[]] * len(vectors)
-        lengths = np.asarray(vectors.value_lengths())
+        lengths, scale = np.asarray(vectors.value_lengths()), np.asarray(longest)
         for dimension in np.unique(lengths):
             at = np.flatnonzero(lengths == dimension)
-            points = matrix(vectors.take(pa.array(at)))
-            if probes > 1:
-                points /= np.linalg.norm(points, axis=1, keepdims=True)
-                last = np.zeros(len(at))
-            else:
-                points /= longest
-                last = np.sqrt(np.maximum(0, 1 - (points * points).sum(axis=1)))
+            points = matrix(vectors.take(pa.array(at))) / scale[at, None]
+            last = np.sqrt(np.maximum(0, 1 - (points * points).sum(axis=1)))
             for i, cells in zip(at, StableHash(int(dimension), seed).cells(np.column_stack([points, last]), probes).tolist()):
                 rows[i] = cells
         return pa.array(rows, pa.list_(pa.int64()))
 
-    return F.arrow_udf(names, "array<bigint>")(vector)
+    return F.arrow_udf(names, "array<bigint>")(vector, longest)
 
 
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """Key and vector of the rows that can take part, one per key."""
+    """Id, vector, length and dimension of the rows that can take part, one per key."""
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     rows = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    return rows.groupBy("id").agg(F.max("vector").alias("vector"))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    rows = rows.groupBy("id").agg(F.max("vector").alias("vector"))
+    return rows.withColumns({"length": F.greatest(length, F.lit(1e-150)), "dimension": F.size("vector")})
 
 
 def best_in_block(neighbours: int):
@@ -162,21 +165,44 @@ def nearest(
     vector: str = "embedding",
     probes: int = PROBES,
     block_rows: int = BLOCK_ROWS,
+    few: int = FEW_VECTORS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """For each query its neighbours with the largest inner product: query_id, rank, vec_id, score."""
     spark = vectors.sparkSession
     points = tables.materialize(spark, usable(vectors, key, vector), "vectors")
-    longest = points.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))).first()[0] or 1.0
     copies = Window.partitionBy("vector").orderBy("id")
     indexed = points.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1)
-    filed = tables.materialize(
-        spark, indexed.select("id", "vector", F.explode(cell_names(F.col("vector"), longest, 1, seed)).alias("cell")), "filed-vectors"
-    )
-    asked = usable(queries, key, vector)
-    asked = tables.materialize(
-        spark, asked.select("id", "vector", F.explode(cell_names(F.col("vector"), longest, probes, seed)).alias("cell")), "probes"
-    )
+    indexed = indexed.withColumn("band", F.floor(F.log2("length") / LENGTH_OCTAVES))
+    bands = indexed.groupBy("dimension", "band").agg(F.max("length").alias("longest"), F.count("*").alias("members"))
+    bands = tables.materialize(spark, bands.coalesce(1), "length-bands")
+    # All vectors of a dimension that are in no cell of their own; names of cells are large numbers.
+    everywhere = F.array(-F.col("dimension").cast("long"))
+    sparse, dense = (indexed.join(bands.where(size), ["dimension", "band"]) for size in (f"members <= {few}", f"members > {few}"))
+    filed = dense.select("id", "vector", F.explode(cell_names(F.col("vector"), F.col("longest"), 1, seed)).alias("cell"))
+    filed = tables.materialize(spark, filed.union(sparse.select("id", "vector", F.explode(everywhere))), "filed-vectors")
+
+    asked = tables.materialize(spark, usable(queries, key, vector), "queries")
+    cells = F.concat(cell_names(F.col("vector"), F.col("length"), probes, seed), everywhere)
+    found = tables.materialize(spark, best_in_cells(asked, cells, filed, neighbours, block_rows), "neighbours")
+    more = F.concat(cell_names(F.col("vector"), F.col("length"), 3**DIRECTIONS, seed), everywhere)
+    whole = indexed.select("id", "vector", F.explode(everywhere).alias("cell"))
+    # Where no vector is in a cell of its own, queries have met all vectors already.
+    left = asked.join(bands.where(f"members > {few}").select("dimension").distinct(), "dimension", "left_semi")
+    for cells, vectors_met in ((more, filed), (everywhere, whole)):
+        complete = found.where(F.col("rank") == neighbours).select(F.col("query_id").alias("id"))
+        left = tables.materialize(spark, left.join(complete, "id", "left_anti"), "open-queries")
+        if left.isEmpty():
+            break
+        again = best_in_cells(left, cells, vectors_met, neighbours, block_rows)
+        others = found.join(left.select(F.col("id").alias("query_id")), "query_id", "left_anti")
+        found = tables.materialize(spark, others.unionByName(again), "neighbours")
+    return found
+
+
+def best_in_cells(asked: DataFrame, visited: Column, filed: DataFrame, neighbours: int, block_rows: int) -> DataFrame:
+    """The best neighbours of each query among the vectors filed in the cells that it visits."""
+    asked = tables.materialize(asked.sparkSession, asked.select("id", "vector", F.explode(visited).alias("cell")), "probes")
     # How many blocks each cell's vectors and its visitors are split into.
     blocks = F.ceil(F.count("*") / block_rows).cast("int")
     cells = filed.groupBy("cell").agg(blocks.alias("vector_blocks")).join(asked.groupBy("cell").agg(blocks.alias("query_blocks")), "cell")

@@ -194,6 +194,17 @@ def test_nearest_neighbours_recall_and_order(spark):
     assert found[120][:10] == list(range(100, 110))
 
 
+@pytest.mark.parametrize("few", [1024, 3])
+def test_every_query_gets_all_its_neighbours(spark, few):
+    vectors = np.random.default_rng(6).normal(size=(300, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 50
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000 + i, v[:8].tolist()) for i, v in enumerate(vectors[20:35])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = Counter(r.query_id for r in neighbours.nearest(table, table, 20, few=few).collect())
+    assert found == {**dict.fromkeys(range(300), 20), **dict.fromkeys(range(1000, 1015), 14)}
+
+
 def test_quality_on_held_out_documents(spark, corpus):
     """Junk is made up of repeated capitals and signs."""
     junk = [" ".join(f"{w.upper()}!!" for w in prose(60, i).split()[:12] * 5) for i in range(80)]
