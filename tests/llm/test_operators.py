@@ -226,6 +226,20 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     }
 
 
+def test_licences_by_identifier_title_and_wrapped_header(spark):
+    gpl = "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version."
+    files = [
+        ("LICENSE", "MIT License"), ("a.c", "/* SPDX-License-Identifier: GPL-2.0-only OR MIT */"), ("b.py", f"# This program is free software; you can redistribute it and/or modify\n{gpl}"),
+        ("c.txt", f"{prose(80, 51)} licensed under the Apache License, Version 2.0. {prose(80, 52)}"), ("d.txt", "GNU Lesser General Public License version 2.1"),
+        ("own/LICENSE", "All rights reserved. Ask before any use."), ("own/x.py", "code"), ("credits/NOTICE", "Thanks to all."), ("credits/x.py", "code"),
+    ]
+    rows = licences.find_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.licence for r in rows} == {
+        "LICENSE": "MIT", "a.c": "GPL-2.0-only OR MIT", "b.py": "GPL-2.0", "c.txt": "Apache-2.0", "d.txt": "LGPL-2.1",
+        "own/LICENSE": "unknown", "own/x.py": "unknown", "credits/NOTICE": "MIT", "credits/x.py": "MIT",
+    }
+
+
 def test_empty_tables(spark, corpus, scratch_dir):
     empty = corpus([])
     items = spark.createDataFrame([], "item_id long, text string")
