@@ -11,9 +11,10 @@ Slots and blocks meet in a join on the block number, so no permutation is ever
 stored.
 
 Null text and text of white space only have no words; such documents are
-listed with nothing taken. Rows that share a key are one document, the longest
-of them (then the one of the greatest source and text hash). A null source is
-a source of its own, after all others.
+listed with nothing taken. Every row is a document of its own, known by its
+key, a hash of its text and source, and a number among rows equal in these, so
+keys may be missing or shared. A null source is a source of its own, after all
+others.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -39,6 +40,9 @@ SOURCE_WEIGHTS = (1, 2, 3)
 # Groups that each source's documents are numbered in.
 ORDER_GROUPS = 4096
 
+# What tells rows apart.
+ROW = ["key", "row_hash", "copy"]
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -96,11 +100,11 @@ def place_documents(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Add source_no, source_size, target and each document's first word in its source."""
     source = sized["source"].eqNullSafe(plan["source"])
     rows = sized.join(plan, source).drop(plan["source"])
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(ORDER_GROUPS)))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(*ROW), F.lit(ORDER_GROUPS)))
     before = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("source_no", "part").agg(F.sum("size").alias("part_size"))
     parts = parts.select("source_no", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("part_start"))
-    within = Window.partitionBy("source_no", "part").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source_no", "part").orderBy(*ROW).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
     return rows.join(parts, ["source_no", "part"]).withColumn("start", F.col("start") + F.col("part_start")).drop("part", "part_start")
 
@@ -140,6 +144,11 @@ def mix_slots(plan: DataFrame, block_words: int, shard_words: int, seed: int) ->
     )
 
 
+def row_hash(text: str, source: str) -> Column:
+    """Hash of a row's text and source."""
+    return F.xxhash64(F.col(text).cast("string"), F.col(source).cast("string"))
+
+
 def mix_sources(
     documents: DataFrame,
     key: str = "doc_id",
@@ -153,54 +162,54 @@ def mix_sources(
 ) -> tuple[DataFrame, DataFrame]:
     """The documents with their place in the mix, and the pieces of them that the mix takes.
 
-    Documents: key, text_hash, size, source, source_size and target (of the
-    source). Pieces: shard, source_no, slot, pass, key, first_word and n_words;
+    Documents: key, row_hash, copy, size, source, source_size and target (of the
+    source). Pieces: shard, source_no, slot, pass, key, row_hash, copy, first_word and n_words;
     the pieces of one slot, in order of the document's ``start``, make up one block.
     """
     spark = documents.sparkSession
     value = F.col(text).cast("string")
     rows = documents.select(
         F.col(key).alias("key"),
-        F.struct(
-            F.coalesce(F.regexp_count(value, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.col(source).cast("string").alias("source"),
-            F.xxhash64(value).alias("text_hash"),
-        ).alias("row"),
+        row_hash(text, source).alias("row_hash"),
+        F.coalesce(F.regexp_count(value, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.col(source).cast("string").alias("source"),
     )
-    sized = tables.materialize(spark, rows.groupBy("key").agg(F.max("row").alias("row")).select("key", "row.*"), "sizes")
+    equal = rows.groupBy("key", "row_hash", "size", "source").agg(F.count("*").alias("copies"))
+    sized = equal.select("key", "row_hash", "size", "source", F.explode(F.expr("sequence(1, cast(copies as int))")).alias("copy"))
+    sized = tables.materialize(spark, sized, "sizes")
     plan = mix_plan(sized, weights, max_passes)
     placed = tables.materialize(spark, place_documents(sized, plan), "places")
 
     blocks = F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")
-    pieces = placed.where("size > 0").select("key", "source_no", "start", "size", F.explode(blocks).alias("block"))
+    pieces = placed.where("size > 0").select(*ROW, "source_no", "start", "size", F.explode(blocks).alias("block"))
     met = pieces.join(mix_slots(plan, block_words, shard_words, seed), ["source_no", "block"])
     block_start = F.col("block") * block_words
     first = F.greatest("start", block_start)
     end = F.least(F.col("start") + F.col("size"), block_start + F.col("block_taken"))
     taken = met.select(
-        "shard", "source_no", "slot", "pass", "key", "start", (first - F.col("start")).alias("first_word"), (end - first).alias("n_words")
+        "shard", "source_no", "slot", "pass", *ROW, "start", (first - F.col("start")).alias("first_word"), (end - first).alias("n_words")
     )
     return placed, taken.where("n_words > 0")
 
 
-def mixed_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def mixed_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
     """The documents of the mix, each with the text that the mix takes of it.
 
     Neighbouring pieces keep the white space between them, pieces and passes apart are
     separated by a line break. Documents of which nothing is taken are left out.
     """
-    placed, pieces = mix_sources(documents, key, text, **options)
+    _, pieces = mix_sources(documents, key, text, source, **options)
     in_order = F.sort_array(F.collect_list(F.struct("pass", "first_word", "n_words")))
-    takes = pieces.groupBy(F.col("key").alias("taken_key")).agg(in_order.alias("takes"))
-    takes = takes.join(placed.select("key", "text_hash"), F.col("key").eqNullSafe(F.col("taken_key")))
-    takes = takes.select(F.col("taken_key").alias("_key"), F.col("text_hash").alias("_hash"), F.col("takes").alias("_takes"))
+    takes = pieces.groupBy(*(F.col(c).alias(f"_{c}") for c in ROW)).agg(in_order.alias("_takes"))
 
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
         return pa.array([taken_text(value, [tuple(t.values()) for t in found]) for value, found in zip(texts.to_pylist(), lists.to_pylist())], pa.string())
 
-    same = F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(F.col(text).cast("string")) == F.col("_hash"))
-    joined = documents.join(takes, same).withColumn(text, F.arrow_udf(cut, "string")(F.col(text).cast("string"), "_takes"))
-    return joined.select(*documents.columns).dropDuplicates([key])
+    numbered = documents.withColumn("_hash", row_hash(text, source))
+    numbered = numbered.withColumn("_number", F.row_number().over(Window.partitionBy(key, "_hash").orderBy("_hash")))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_hash") == F.col("_row_hash")) & (F.col("_number") == F.col("_copy"))
+    joined = numbered.join(takes, same).withColumn(text, F.arrow_udf(cut, "string")(F.col(text).cast("string"), "_takes"))
+    return joined.select(*documents.columns)
 
 
 def taken_text(text: str, takes: list[tuple[int, int, int]]) -> str:
@@ -218,8 +227,8 @@ def taken_text(text: str, takes: list[tuple[int, int, int]]) -> str:
 def mix_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and how many of its words the mix takes."""
     placed, pieces = mix_sources(tables.read(spark, tables_dir, "documents"))
-    taken = pieces.groupBy(F.col("key").alias("taken_key")).agg(F.sum("n_words").alias("taken"))
-    rows = placed.join(taken, F.col("key").eqNullSafe(F.col("taken_key")), "left")
-    return rows.select(
+    taken = pieces.groupBy(*(F.col(c).alias(f"_{c}") for c in ROW)).agg(F.sum("n_words").alias("taken"))
+    same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("row_hash") == F.col("_row_hash")) & (F.col("copy") == F.col("_copy"))
+    return placed.join(taken, same, "left").select(
         F.col("key").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
     )

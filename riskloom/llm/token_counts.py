@@ -5,8 +5,8 @@ whole corpus. The counts of the most frequent pieces go to all tasks as a
 dictionary of fixed size; the other pieces of a document are joined to theirs
 by the piece. Documents' sums never hold token ids.
 
-Rows that share a key are parts of one document and add up; null text is
-empty. Other columns are ignored.
+Every row is a document of its own, also where keys are missing or shared;
+null text is empty. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def count_tokens(
     text: str = "text",
     frequent_pieces: int = FREQUENT_PIECES,
 ) -> DataFrame:
-    """One row per value of ``key``: the key, n_bytes (UTF-8) and n_tokens."""
+    """The key, n_bytes (UTF-8) and n_tokens of every row."""
     spark = documents.sparkSession
     pieces = tables.materialize(
         spark, tokens_per_piece(piece_frequencies(documents, text), read_vocabulary(vocabulary_file)), "piece-tokens"
@@ -85,35 +85,39 @@ def count_tokens(
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {piece[1:]: n for piece, n in shared.value.items() if piece.startswith(" ")}
         for batch in batches:
-            schema = pa.schema([batch.schema.field("key"), *counts])
+            schema = pa.schema([batch.schema.field("key"), batch.schema.field("hash"), *counts])
             columns = [[] for _ in schema]
 
-            def add(doc, pieces, occurrences, n_bytes, known_tokens):
-                for column, values in zip(columns, ([doc] * len(pieces), pieces, occurrences, n_bytes, known_tokens)):
+            def add(doc, digest, pieces, *values):
+                for column, values in zip(columns, ([doc] * len(pieces), [digest] * len(pieces), pieces, *values)):
                     column.extend(values)
 
-            for doc, value in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
+            for doc, digest, value in zip(*(batch.column(c).to_pylist() for c in ("key", "hash", "text"))):
                 head, *rest = cut(value)
                 found = list(map(known.get, rest))
                 other = Counter(f" {piece}" for piece, n in zip(rest, found) if n is None) if None in found else {}
                 # What the dictionary knows goes under a piece of the document's own, which no count is for.
                 nothing = [0] * (len(other) + 1)
-                add(doc, [f"\0{doc}"], [0], [len(value.encode())], [sum(filter(None, found))])
-                add(doc, [head, *other], [int(head != ""), *other.values()], nothing, nothing)
+                add(doc, digest, [f"\0{doc}"], [0], [len(value.encode())], [sum(filter(None, found))], [1])
+                add(doc, digest, [head, *other], [int(head != ""), *other.values()], nothing, nothing, nothing)
                 if len(columns[0]) > ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
                     columns = [[] for _ in schema]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    counts = [pa.field("piece", pa.string()), *(pa.field(c, pa.int64()) for c in ("occurrences", "n_bytes", "known_tokens"))]
-    rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    counts = [pa.field("piece", pa.string()), *(pa.field(c, pa.int64()) for c in ("occurrences", "n_bytes", "known_tokens", "copies"))]
+    rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    parts = rows.mapInArrow(look_up, f"key {kind}, piece string, occurrences long, n_bytes long, known_tokens long")
+    parts = rows.mapInArrow(look_up, f"key {kind}, hash long, piece string, occurrences long, n_bytes long, known_tokens long, copies long")
     joined = parts.join(pieces.select("piece", "n_tokens"), "piece", "left")
-    return joined.groupBy(F.col("key").alias(key)).agg(
+    summed = joined.groupBy("key", "hash").agg(
+        F.sum("copies").alias("copies"),
         F.sum("n_bytes").alias("n_bytes"),
         F.sum(F.col("known_tokens") + F.coalesce(F.col("occurrences") * F.col("n_tokens"), F.lit(0))).alias("n_tokens"),
     )
+    # Equal rows were added up together and part again.
+    each = summed.withColumn("copy", F.explode(F.expr("sequence(1, cast(copies as int))")))
+    return each.select(F.col("key").alias(key), F.expr("n_bytes div copies").alias("n_bytes"), F.expr("n_tokens div copies").alias("n_tokens"))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 512) -> DataFrame:

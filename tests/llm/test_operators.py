@@ -164,6 +164,18 @@ def test_mix_meets_targets_to_the_word(corpus):
     assert {r.doc_id: len(r.text.split()) for r in mixed} == dict(taken)
 
 
+def test_rows_of_missing_and_shared_ids_stay_apart(spark, corpus):
+    texts = [prose(60, 31), prose(60, 32), prose(60, 33), prose(60, 34), prose(60, 34), None]
+    documents = corpus(texts).withColumn("doc_id", F.expr("if(doc_id < 2, null, 7L)"))
+    placed, _ = mixing.mix_sources(documents, block_words=32)
+    assert placed.count() == 6 and {r.source_size for r in placed.collect()} == {300}
+    assert sorted(r.text for r in mixing.mixed_documents(documents, block_words=32).collect()) == sorted(texts[:5])
+    tokenizer = Tokenizer.from_file(vocabulary())
+    counts = token_counts.count_tokens(documents, vocabulary(), frequent_pieces=5).collect()
+    want = [len(tokenizer.encode(t or "", add_special_tokens=False).ids) for t in texts]
+    assert sorted(r.n_tokens for r in counts) == sorted(want)
+
+
 def test_one_document_of_each_near_duplicate_group_stays(spark, corpus):
     texts = [prose(60, 41), prose(60, 41), prose(60, 42), prose(60, 43), prose(60, 44), prose(60, 44)]
     documents = corpus(texts).withColumn("doc_id", F.expr("case when doc_id < 2 then null when doc_id < 5 then 7L else 8L end"))
