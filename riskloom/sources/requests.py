@@ -31,7 +31,9 @@ def read_score_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_variable_definitions(spark: SparkSession, path: str) -> DataFrame:
-    """The data dictionary, every column read as text, values unchanged."""
+    """The data dictionary, every column read as text, values unchanged; a CSV file has a header."""
     prepare_session(spark)
+    if path.lower().endswith((".csv", ".csv.gz")):
+        return spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
     table = read_table(spark, path)
     return table.select(*[table[c].cast("string").alias(c) for c in table.columns])

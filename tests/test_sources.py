@@ -9,6 +9,7 @@ import pytest
 from riskloom.operators import columns
 from riskloom.plans import landing
 from riskloom.sources.payments import NUMERIC_COLUMNS, read_payments_csv
+from riskloom.sources.requests import read_variable_definitions
 from riskloom.sources.tables import MissingTableError, read_table, write_table
 
 
@@ -46,3 +47,11 @@ def test_table_round_trip_and_missing_folder(spark, sf0001, scratch_dir):
     assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
     with pytest.raises(MissingTableError):
         read_table(spark, os.path.join(scratch_dir, "absent"))
+
+
+def test_variable_definitions_from_csv_stay_text(spark, scratch_dir):
+    path = f"{scratch_dir}/definitions.csv"
+    with open(path, "w", encoding="utf-8") as file:
+        file.write('VariableName,Description\nAmount,"Signed, ""raw"" amount\nof a payment"\nCode,007\n')
+    rows = read_variable_definitions(spark, path).collect()
+    assert [tuple(r) for r in rows] == [("Amount", 'Signed, "raw" amount\nof a payment'), ("Code", "007")]
