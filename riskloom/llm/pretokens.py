@@ -30,7 +30,7 @@ _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 _LETTERS, _SIGNS = "[A-Za-zÀ-ÖØ-öø-ɏ]+", r"[!-&(-/:-@\[-`{-~]*"
 _PLAIN = re.compile(f"( {_LETTERS})({_SIGNS})(?:(\n)({_LETTERS})({_SIGNS}))?")
 # Byte-level vocabularies write bytes without a visible character as the characters from 256 on.
-_VISIBLE = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b == 32 or not chr(b).isprintable())}
+VISIBLE_BYTES = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b == 32 or not chr(b).isprintable())}
 
 
 def cut(text: str) -> list[str]:
@@ -77,9 +77,9 @@ class PieceEncoder:
     def pre_token_ids(self, pre_token: str) -> list[int]:
         """Ids of a single pre-token."""
         if pre_token.isascii() and pre_token.isprintable():
-            visible = pre_token.replace(" ", chr(_VISIBLE[32]))
+            visible = pre_token.replace(" ", chr(VISIBLE_BYTES[32]))
         else:
-            visible = pre_token.encode().decode("latin-1").translate(_VISIBLE)
+            visible = pre_token.encode().decode("latin-1").translate(VISIBLE_BYTES)
         return [token.id for token in self.merges.tokenize(visible)]
 
     def plain_ids(self, match: re.Match[str]) -> list[int]:
