@@ -294,14 +294,21 @@ def align_tokens(
     pairs = pairs.withColumn("best", F.col("documents") == F.max("documents").over(Window.partitionBy("a")))
     pairs = tables.materialize(spark, pairs, "token-pairs")
 
-    def sums(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.combine_chunks()
-        scores = {"n_best": chunk.column("best").to_numpy().astype(np.int64), "count_sum": chunk.column("count").to_numpy()}
-        found = add_scores(chunk.column("bitmap").chunk(0), scores)
-        return pa.table({"chunk": np.full(len(found["place"]), chunk.column("chunk")[0].as_py()), **found})
-
-    scored = bitmaps.select("chunk", "a", "b", "bitmap").join(pairs.select("a", "b", "best", F.col("documents").alias("count")), ["a", "b"])
-    scored = scored.select("chunk", "best", "count", "bitmap").groupBy("chunk")
+    def sums(bitmaps: pa.Table, scores: pa.Table) -> pa.Table:
+        bitmaps = bitmaps.combine_chunks()
+        pair = bitmaps.column("a").to_numpy().astype(np.int64) << ID_BITS | bitmaps.column("b").to_numpy()
+        scored = scores.column("id_a").to_numpy().astype(np.int64) << ID_BITS | scores.column("id_b").to_numpy()
+        order = np.argsort(scored)
+        order = order[np.searchsorted(scored, pair, sorter=order)]
+        values = [scores.column(name).to_numpy().astype(np.int64)[order] for name in ("best", "count")]
+        found = add_scores(bitmaps.column("bitmap").chunk(0), dict(zip(SCORES, values)))
+        return pa.table({"chunk": np.full(len(found["place"]), bitmaps.column("chunk")[0].as_py()), **found})
+
+    # Only the pairs' ids travel to their scores; the bitmaps meet these in their chunk.
+    places = bitmaps.select(F.col("chunk").alias("in_chunk"), "a", "b")
+    scores = places.join(pairs.select("a", "b", "best", F.col("documents").alias("count")), ["a", "b"])
+    scores = scores.select("in_chunk", F.col("a").alias("id_a"), F.col("b").alias("id_b"), "best", "count")
+    scored = bitmaps.select("chunk", "a", "b", "bitmap").groupBy("chunk").cogroup(scores.groupBy("in_chunk"))
     scored = scored.applyInArrow(sums, f"chunk long, place long, {', '.join(f'{name} long' for name in SCORES)}")
     aligned = written.where("place is not null").join(scored, ["chunk", "place"], "left")
     scores = [F.coalesce(name, F.lit(0)).alias(name) for name in SCORES]
