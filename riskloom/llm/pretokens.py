@@ -20,8 +20,9 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# Pieces remembered per Python worker; beyond it those seen in one text only are forgotten.
-MEMO_PIECES = 600_000
+# Characters of the pieces that a Python worker remembers; beyond it those seen in one text only are forgotten.
+# A piece takes some 200 bytes besides, so with pieces of nine characters this is about 60 MB.
+MEMO_CHARACTERS = 2_500_000
 
 _WORD_START = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -73,6 +74,7 @@ class PieceEncoder:
         self.sign_ids = lru_cache(maxsize=10_000)(self.pre_token_ids)
         self.known: dict[str, bytes] = {}
         self.once: set[str] = set()
+        self.characters = 0
 
     def pre_token_ids(self, pre_token: str) -> list[int]:
         """Ids of a single pre-token."""
@@ -100,21 +102,24 @@ class PieceEncoder:
         for piece in self.once:
             del self.known[piece]
         self.once.clear()
-        if len(self.known) > MEMO_PIECES // 2:
+        self.characters = sum(map(len, self.known))
+        if self.characters > MEMO_CHARACTERS // 2:
             self.known.clear()
+            self.characters = 0
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as packed integers of ``self.dtype``."""
         first, *rest = cut(text)
         pieces = set(rest)
         self.once -= pieces
-        if len(self.known) > MEMO_PIECES:
+        if self.characters > MEMO_CHARACTERS:
             self.forget()
         new = list(pieces.difference(self.known))
         if new:
             found = self.piece_ids([f" {piece}" for piece in new])
             self.known.update((piece, array(self.dtype.char, ids).tobytes()) for piece, ids in zip(new, found))
             self.once.update(new)
+            self.characters += sum(map(len, new))
         start = array(self.dtype.char, self.piece_ids([first])[0]).tobytes() if first else b""
         return start + b"".join(map(self.known.__getitem__, rest))
 

@@ -10,14 +10,21 @@ from riskloom import config
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# Rows that go to a Python worker together. Documents can be long, so these
-# are fewer than Spark's default for narrow rows.
+# Rows and bytes that go to a Python worker together, whichever limit comes first.
+# Documents can be long, so both are below Spark's defaults.
 BATCH_ROWS = 1000
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound what a Python worker holds at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table of the corpus folder."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    limit_batches(spark)
     return spark.read.parquet(config.table_path(tables_dir, name))
 
 
@@ -27,7 +34,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     These tables hold much text, which zstd keeps about a third smaller than
     Spark's default.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    limit_batches(spark)
     path = config.job_folder(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
