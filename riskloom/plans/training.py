@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SEED, DEFAULT_SNAPSHOT, job_folder, materialize, sized_partitions
-from riskloom.operators import metrics, models, sampling, scoring
+from riskloom.operators import metrics, models, sampling, scoring, woe
 from riskloom.plans import segments
 from riskloom.plans.scoring import score_requests_batch
 from riskloom.sources.tables import read_table, write_table
@@ -128,3 +128,32 @@ def score_requests_with_trained_model(spark: SparkSession, tables_dir: str, out_
     target = segments.build_proxy_target_to(spark, tables_dir, f"{root}/target", snapshot)
     trained = train_models(spark, read_table(spark, target.model_ready), root)
     return score_requests_batch(spark, tables_dir, trained.model_paths[trained.best], f"{root}/request_scores")
+
+
+def train_woe_scorecard(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        snapshot: _dt.datetime = DEFAULT_SNAPSHOT) -> DataFrame:
+    """Train a scorecard that can be read off a table: each feature's bins, what they say about risk and their weight.
+
+    The bins, the model on their weights of evidence and its hold-out metrics
+    are saved for ``score_with_woe``.
+    """
+    root = out_dir or job_folder(spark, "woe_scorecard")
+    target = segments.build_proxy_target_to(spark, tables_dir, f"{root}/target", snapshot)
+    labels = sampling.stratified_split(read_table(spark, target.model_ready).select(KEY, LABEL), LABEL, KEY)
+    split = materialize(spark, read_table(spark, target.features.customers).join(labels, KEY), "split_customers")
+    train, test = (split.where(F.col("part") == part) for part in ("train", "test"))
+    bins = woe.fit_woe(train, LABEL)
+    bins.save(spark, f"{root}/bins")
+    model = models.fit_logistic(bins.transform(train, [KEY, LABEL]), bins.features, LABEL, C=1.0)
+    model.save(spark, f"{root}/model")
+    write_table(evaluate(model, bins.transform(test, [KEY, LABEL])), f"{root}/metrics", key="model")
+    coefficients = models.logistic_terms(spark, model).withColumnRenamed("term", "feature")
+    card = bins.table(spark).join(coefficients, "feature").select(*woe.BIN_COLUMNS, "coefficient")
+    write_table(card, f"{root}/scorecard", key="feature")
+    return read_table(spark, f"{root}/scorecard")
+
+
+def score_with_woe(spark: SparkSession, customers: DataFrame, root: str) -> DataFrame:
+    """Score rows of the unscaled customer table with the scorecard that ``train_woe_scorecard`` saved under ``root``."""
+    bins = woe.WoeBins.load(spark, f"{root}/bins")
+    return scoring.score_rows(bins.transform(customers, [KEY]), models.RiskModel.load(spark, f"{root}/model"))
