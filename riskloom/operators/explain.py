@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import column
 from riskloom.operators.features import CATEGORICAL_FEATURES
 from riskloom.operators.models import RiskModel
 from riskloom.operators.ranking import totals_before
+from riskloom.operators.tree_values import read_leaves
 
 
 def risk_bands(scored: DataFrame, label: str, key: str = "CustomerId", bands: int = 10) -> DataFrame:
@@ -43,6 +46,15 @@ def risk_bands(scored: DataFrame, label: str, key: str = "CustomerId", bands: in
     )
 
 
+def feature_groups(names: list[str]) -> dict[str, list[int]]:
+    """Places of the model's columns by feature; one-hot columns belong to their category column."""
+    groups: dict[str, list[int]] = {}
+    for i, name in enumerate(names):
+        group = next((c for c in CATEGORICAL_FEATURES if name.startswith(f"{c}_")), name)
+        groups.setdefault(group, []).append(i)
+    return groups
+
+
 def contributions(table: DataFrame, model: RiskModel, key: str = "CustomerId") -> DataFrame:
     """What each feature adds to a customer's log odds, compared with the mean customer.
 
@@ -52,22 +64,46 @@ def contributions(table: DataFrame, model: RiskModel, key: str = "CustomerId") -
     weights = [float(w) for w in model.model.coefficients.toArray()]
     values = [F.coalesce(column(name).cast("double"), F.lit(0.0)) for name in model.features]
     means = table.agg(*[F.avg(value).alias(f"m{i}") for i, value in enumerate(values)]).first()
-    groups: dict[str, list[int]] = {}
-    for i, name in enumerate(model.features):
-        group = next((c for c in CATEGORICAL_FEATURES if name.startswith(f"{c}_")), name)
-        groups.setdefault(group, []).append(i)
+    groups = feature_groups(model.features)
 
     def added(members: list[int]):
         parts = F.array(*[F.lit(weights[i]) * (values[i] - F.lit(means[i] or 0.0)) for i in members])
         return F.aggregate(parts, F.lit(0.0), lambda a, b: a + b)
 
-    # Sorted by the largest contribution, then the name.
-    terms = F.array_sort(F.array(*[
-        F.struct((-added(members)).alias("lowered"), F.lit(name).alias("feature")) for name, members in groups.items()
-    ]))
     products = F.array(F.lit(float(model.model.intercept)), *[F.lit(w) * value for w, value in zip(weights, values)])
     log_odds = F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+    return _ranked(table, key, log_odds, {name: added(members) for name, members in groups.items()})
+
+
+def _ranked(table: DataFrame, key: str, log_odds: Column, parts: dict[str, Column]) -> DataFrame:
+    """A row per customer and feature, ranked by the largest contribution, then the name."""
+    terms = F.array_sort(F.array(*[F.struct((-part).alias("lowered"), F.lit(name).alias("feature")) for name, part in parts.items()]))
     rows = table.select(key, log_odds.alias("log_odds"), F.posexplode(terms).alias("at", "term"))
     return rows.select(
         key, "term.feature", (-F.col("term.lowered")).alias("contribution"), (F.col("at") + 1).cast("int").alias("rank"), "log_odds"
     )
+
+
+def tree_contributions(table: DataFrame, model: RiskModel, path: str, key: str = "CustomerId") -> DataFrame:
+    """What each feature adds to a customer's log odds in the boosted trees saved at ``path``: exact Shapley values.
+
+    The log odds less the contributions are the same for all customers. Absent
+    values count as 0, as in scoring.
+    """
+    spark = table.sparkSession
+    groups = feature_groups(model.features)
+    group = np.empty(len(model.features), int)
+    for number, members in enumerate(groups.values()):
+        group[members] = number
+    # The trees' margin is half the log odds.
+    leaves = read_leaves(spark, f"{path}/model", [2 * weight for weight in model.model.treeWeights])
+    shared = spark.sparkContext.broadcast((leaves, group))
+
+    def explained(rows: pa.Array) -> pa.Array:
+        leaves, group = shared.value
+        found = leaves.explain(rows.flatten().to_numpy().reshape(len(rows), -1), group)
+        return pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1]).cast(pa.list_(pa.float64()))
+
+    values = F.array(*[F.coalesce(column(name).cast("double"), F.lit(0.0)) for name in model.features])
+    found = table.select(key, F.arrow_udf(explained, "array<double>")(values).alias("found"))
+    return _ranked(found, key, F.get("found", F.lit(0)), {name: F.get("found", F.lit(i)) for i, name in enumerate(groups, 1)})

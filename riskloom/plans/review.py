@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import DEFAULT_SNAPSHOT, job_folder, table_path
+from riskloom.config import DEFAULT_SNAPSHOT, job_folder, materialize, sized_partitions, table_path
 from riskloom.operators import explain, metrics, models, sampling, scoring
 from riskloom.plans import features, segments
 from riskloom.plans.customers import DEFAULT_CUTOFFS
 from riskloom.plans.landing import load_payments
 from riskloom.plans.scoring import load_requests
-from riskloom.plans.training import KEY, LABEL, fit_tuned_logistic, train_models
+from riskloom.plans.training import KEY, LABEL, feature_columns, fit_tuned_logistic, train_models
 from riskloom.sources.tables import read_table, write_table
 
 
@@ -53,6 +53,20 @@ def explain_risk_scores(
     return explain.contributions(labelled, model).select(KEY, "feature", "contribution", "rank", "log_odds")
 
 
+def explain_boosted_scores(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, snapshot: _dt.datetime = DEFAULT_SNAPSHOT
+) -> DataFrame:
+    """How much each feature raised or lowered every customer's score in the boosted trees."""
+    root = out_dir or job_folder(spark, "explained_trees")
+    target = segments.build_proxy_target_to(spark, tables_dir, f"{root}/target", snapshot)
+    labelled = read_table(spark, target.model_ready)
+    train = materialize(spark, _hold_out_split(labelled)[0], "train")
+    train = sized_partitions(train, train.count())
+    model = models.fit_boosted_trees(train, feature_columns(labelled), LABEL)
+    model.save(spark, f"{root}/model")
+    return explain.tree_contributions(labelled, model, f"{root}/model").select(KEY, "feature", "contribution", "rank", "log_odds")
+
+
 def backtest_risk_forecast(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, dates: tuple[_dt.datetime, ...] = DEFAULT_CUTOFFS
 ) -> DataFrame:
