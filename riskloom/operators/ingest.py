@@ -47,17 +47,24 @@ def classify_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def accepted_payments(payments: DataFrame) -> DataFrame:
-    """Rows that may enter customer features, typed and with ``event_time``."""
+def accepted_payments(payments: DataFrame, columns: list[str] = PAYMENT_COLUMNS) -> DataFrame:
+    """Rows that may enter customer features, typed and with ``event_time``, with the given columns."""
     # A plain conjunction lets the scan skip rows without a customer.
     keep = F.col("CustomerId").isNotNull() & ~is_malformed_time(F.col("TransactionStartTime"))
     return (
         nan_to_null(payments.filter(keep), MONEY_COLUMNS)
         .withColumn("event_time", parse_event_time(F.col("TransactionStartTime")))
-        .select(*PAYMENT_COLUMNS, "event_time")
+        .select(*columns, "event_time")
     )
 
 
+def timed_transactions(payments: DataFrame, columns: list[str]) -> DataFrame:
+    """The first delivery of every transaction that is accepted and has a start time."""
+    needed = list(dict.fromkeys(["TransactionId", "CustomerId", "TransactionStartTime", *MONEY_COLUMNS, *columns]))
+    first = dedupe_payments(payments, needed)
+    return accepted_payments(first, columns).where("event_time is not null")
+
+
 def quarantined_payments(payments: DataFrame) -> DataFrame:
     """Rows refused at landing, with the reason, columns copied unchanged."""
     reason = quarantine_reason(payments)
@@ -92,14 +99,14 @@ def read_landing_quarantine(spark, path: str) -> DataFrame:
     return _read_landing(spark, path, QUARANTINE).select(*QUARANTINE_COLUMNS)
 
 
-def dedupe_payments(payments: DataFrame) -> DataFrame:
-    """One row per ``TransactionId``: the earliest delivery.
+def dedupe_payments(payments: DataFrame, columns: list[str] = PAYMENT_COLUMNS) -> DataFrame:
+    """One row per ``TransactionId``: the earliest delivery, with the given columns.
 
     ``min_by`` inside one grouped aggregation keeps the whole first row; the
     aggregation combines map-side, so re-delivered ids cost one shuffle of at
     most one row per id and task.
     """
-    first = F.min_by(F.struct(*PAYMENT_COLUMNS), F.col("IngestedAt")).alias("first")
+    first = F.min_by(F.struct(*columns), F.col("IngestedAt")).alias("first")
     return payments.groupBy("TransactionId").agg(first).select("first.*")
 
 
