@@ -71,6 +71,17 @@ def quarantined_payments(payments: DataFrame) -> DataFrame:
     return payments.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
+def find_missing_customers(payments: DataFrame) -> DataFrame:
+    """The rows without a customer, given that of their account if it has exactly one.
+
+    Rows that would be refused for their time as well stay as they are.
+    """
+    ids = payments.groupBy("AccountId").agg(F.min("CustomerId").alias("owner"), F.max("CustomerId").alias("other"))
+    lost = payments.where(F.col("CustomerId").isNull()).join(ids.where("owner = other").select("AccountId", "owner"), "AccountId", "left")
+    owner = F.when(~is_malformed_time(F.col("TransactionStartTime")), F.col("owner"))
+    return lost.withColumn("CustomerId", owner).select(*payments.columns)
+
+
 def write_landing(payments: DataFrame, path: str) -> None:
     """Write accepted and refused rows in one pass, partitioned by outcome.
 

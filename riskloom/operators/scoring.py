@@ -18,7 +18,7 @@ from riskloom.operators.models import RiskModel, linear_probability
 
 # A JSON number, or a string spelling one: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 REQUEST_KEY = ["request_id", "received_at"]
 
@@ -39,7 +39,8 @@ def _last_values(pairs: Column) -> Column:
     """The map without repeated names, each with its last value, as JSON readers take them."""
     names = F.map_keys(pairs)
     last = F.filter(F.map_entries(pairs), lambda pair, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), pair["key"]))
-    return F.map_from_entries(last)
+    # Comparing every name with those behind it is slow, and few bodies repeat one.
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), pairs).otherwise(F.map_from_entries(last))
 
 
 def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
@@ -50,7 +51,12 @@ def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
         "array<struct<features:map<string,string>>>",
         {"allowSingleQuotes": "false"},
     )
-    raw_map = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)).getField("features"))
+    # A bracket in the text could close that array early, but not an object around the body.
+    wrapped = F.from_json(
+        F.concat(F.lit('{"body":'), F.col(body), F.lit("}")), "body struct<features:map<string,string>>", {"allowSingleQuotes": "false"}
+    )
+    whole = ~F.contains(F.col(body), F.lit("]")) | wrapped["body"]["features"].isNotNull()
+    raw_map = F.when((F.size(listed) == 1) & whole, F.get(listed, F.lit(0)).getField("features"))
     bad_value = F.exists(F.map_values(raw_map), lambda v: v.isNull() | ~v.rlike(DECIMAL_TEXT))
     error = (
         F.when(F.col(body).isNull(), F.lit(MSG_NO_BODY))

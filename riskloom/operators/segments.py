@@ -217,3 +217,17 @@ def transition_shares(customers: DataFrame, before: str, after: str) -> DataFram
         F.when(both, F.col("customers") / total).alias("share"),
         (moved / total).alias("changed_share"),
     )
+
+
+def fraud_by_label(labels: DataFrame, payments: DataFrame, label: str = "is_high_risk") -> DataFrame:
+    """Per label, how many customers and payments have confirmed fraud; customers without a label are left out."""
+    fraud = F.count_if(F.col("FraudResult") == 1)
+    customers = payments.groupBy("CustomerId").agg(F.count("*").alias("n"), fraud.alias("fraud"))
+    found = labels.join(customers, "CustomerId", "left").groupBy(label).agg(
+        F.count("*").alias("customers"), F.count_if(F.col("fraud") > 0).alias("fraud_customers"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("payments"), F.coalesce(F.sum("fraud"), F.lit(0)).alias("fraud_payments"),
+    )
+    return found.select(
+        label, "customers", "fraud_customers", (F.col("fraud_customers") / F.col("customers")).alias("fraud_customer_share"),
+        "payments", "fraud_payments", F.try_divide("fraud_payments", "payments").alias("fraud_rate"),
+    )

@@ -12,9 +12,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import DEFAULT_SNAPSHOT, job_folder, prepare_session, table_path
+from riskloom.config import DEFAULT_SNAPSHOT, job_folder, materialize, prepare_session, table_path
 from riskloom.operators import ingest
 from riskloom.sources.payments import read_payments, read_payments_csv
+from riskloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,21 @@ def quarantine_payments(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(out)
 
 
+def repair_missing_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recover payments that lack a customer by way of their account.
+
+    Writes the clean table with the repaired rows, and what stays in quarantine.
+    Both are made from the raw payments, so running the job again adds nothing twice.
+    """
+    root = out_dir or job_folder(spark, "repaired")
+    payments = load_payments(spark, tables_dir)
+    found = materialize(spark, ingest.find_missing_customers(payments), "found_customers")
+    repaired = ingest.accepted_payments(found)
+    write_table(ingest.accepted_payments(payments).unionByName(repaired), f"{root}/clean")
+    write_table(ingest.quarantined_payments(payments.where(F.col("CustomerId").isNotNull()).unionByName(found)), f"{root}/quarantine")
+    return repaired.select("TransactionId", "AccountId", "CustomerId", "Amount", "Value", "IngestedAt", "event_time")
+
+
 def dedupe_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """First delivery of every transaction, written as a table keyed by TransactionId."""
     out = out_dir or job_folder(spark, "dedupe")
@@ -129,6 +145,13 @@ FROM ({TYPED_PAYMENTS_SQL}) t
 WHERE no_customer OR (has_time_text AND event_time IS NULL)
 """
 
+REPAIR_MISSING_CUSTOMERS_SQL = f"""
+SELECT TransactionId, t.AccountId, owner AS CustomerId, Amount, "Value", IngestedAt, event_time
+FROM ({TYPED_PAYMENTS_SQL}) t
+JOIN (SELECT AccountId, min(CustomerId) AS owner FROM payments GROUP BY 1 HAVING count(DISTINCT CustomerId) = 1) o ON o.AccountId = t.AccountId
+WHERE no_customer AND NOT (has_time_text AND event_time IS NULL)
+"""
+
 DEDUPE_PAYMENTS_SQL = """
 SELECT * EXCLUDE (rn) REPLACE (IngestedAt AT TIME ZONE 'UTC' AS IngestedAt) FROM (
   SELECT *, row_number() OVER (PARTITION BY TransactionId ORDER BY IngestedAt) AS rn FROM payments

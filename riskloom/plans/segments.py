@@ -129,6 +129,15 @@ def build_proxy_target_to(
     return ProxyTarget(built, model_ready, ranked, prevalence, total - kept)
 
 
+def proxy_label_fraud_check(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, snapshot: _dt.datetime = DEFAULT_SNAPSHOT
+) -> DataFrame:
+    """Whether customers labelled high risk have more confirmed fraud, the only bad behaviour that payments record."""
+    target = build_proxy_target_to(spark, tables_dir, out_dir, snapshot)
+    payments = ingest.accepted_payments(load_payments(spark, tables_dir))
+    return segments.fraud_by_label(read_table(spark, target.model_ready).select("CustomerId", "is_high_risk"), payments)
+
+
 def build_proxy_target(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, snapshot: _dt.datetime = DEFAULT_SNAPSHOT
 ) -> DataFrame:

@@ -59,6 +59,8 @@ def test_tied_categories_go_to_the_smaller_text(spark):
 @pytest.mark.parametrize("body,features", [
     ('{"features": {"a": 1, "a": 2}}', 1), ("{'features': {'a': 1}}", None), ('{"features": {"a": 1}} more', None),
     ('{"features": {"a": 1}}, {"features": {}}', None), ('{"features": {}}', 0), ("[]", None),
+    ('{"features": {"a": 1}}] more', None), ('{"features": {"a": 1}}} more', None), ('{"features": {"a": 1}}], [{}', None),
+    ('{"features": {"a": "1.5\\n"}}', None), ('{"features": {"a]": "1.5", "b": 2}, "x": [1]}', 2),
 ])
 def test_request_bodies(spark, body, features):
     row = scoring.parse_requests(spark.createDataFrame([(body,)], "body string")).first()

@@ -12,6 +12,7 @@ CASES = [
     (landing.ingest_payments, landing.INGEST_PAYMENTS_SQL),
     (landing.quarantine_payments, landing.QUARANTINE_PAYMENTS_SQL),
     (landing.dedupe_payments, landing.DEDUPE_PAYMENTS_SQL),
+    (landing.repair_missing_customers, landing.REPAIR_MISSING_CUSTOMERS_SQL),
     (landing.payment_validation_summary, landing.PAYMENT_VALIDATION_SUMMARY_SQL),
     (landing.transaction_time_parts, landing.TRANSACTION_TIME_PARTS_SQL),
     (landing.late_arrival_report, landing.LATE_ARRIVAL_REPORT_SQL),
@@ -76,3 +77,14 @@ def test_time_rule_edge_cases(spark):
         else:
             assert row.ts.startswith(want_ts), (text, row.ts)
         assert row.bad == want_bad, text
+
+
+def test_repaired_payments_leave_quarantine_once(spark, odd, scratch_dir):
+    from riskloom.operators.ingest import accepted_payments, quarantined_payments
+
+    raw = landing.load_payments(spark, odd)
+    accepted, refused = accepted_payments(raw).count(), quarantined_payments(raw).count()
+    for _ in range(2):
+        repaired = landing.repair_missing_customers(spark, odd, scratch_dir).count()
+        clean, quarantine = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("clean", "quarantine"))
+        assert repaired > 0 and (clean.count(), quarantine.count()) == (accepted + repaired, refused - repaired)
