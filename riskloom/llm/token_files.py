@@ -31,8 +31,9 @@ from riskloom.config import job_folder
 from riskloom.llm import tables
 from riskloom.llm.pretokens import piece_encoder, read_vocabulary
 
-# Ids in a block, but for a single longer document.
-BLOCK_IDS = 1 << 20
+# Ids in a block, but for a single longer document. Parquet's writer gathers a
+# hundred rows before it looks at their size, so rows have to be small.
+BLOCK_IDS = 1 << 16
 
 # For each control byte, the lengths of its four ids.
 ID_LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
