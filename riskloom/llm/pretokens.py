@@ -18,6 +18,7 @@ from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Characters of the pieces that a Python worker remembers; beyond it those seen in one text only are forgotten.
@@ -107,6 +108,11 @@ class PieceEncoder:
             self.known.clear()
             self.characters = 0
 
+    def release(self) -> None:
+        """Give back the memory of all pieces, for a worker that may stay idle for long."""
+        self.known, self.once, self.characters = {}, set(), 0
+        pa.default_memory_pool().release_unused()
+
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as packed integers of ``self.dtype``."""
         first, *rest = cut(text)

@@ -66,10 +66,12 @@ def encode_texts(documents: DataFrame, vocabulary_file: str, key: str, text: str
     """Each row's key and its ids as packed 32-bit or, for small vocabularies, 16-bit integers."""
     shared = documents.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = piece_encoder(shared.value)
         end = np.array(end_id, encoder.dtype).tobytes()
-        return pa.array([encoder.encode(value or "") + end for value in texts.to_pylist()], pa.binary())
+        for texts in batches:
+            yield pa.array([encoder.encode(value or "") + end for value in texts.to_pylist()], pa.binary())
+        encoder.release()
 
     return documents.select(F.col(key).alias("key"), F.arrow_udf(encode, "binary")(F.col(text).cast("string")).alias("ids"))
 
