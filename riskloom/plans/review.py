@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_SNAPSHOT, job_folder, materialize, sized_partitions, table_path
-from riskloom.operators import explain, metrics, models, sampling, scoring
+from riskloom.operators import explain, metrics, models, sampling, scoring, surrogate
 from riskloom.plans import features, segments
 from riskloom.plans.customers import DEFAULT_CUTOFFS
 from riskloom.plans.landing import load_payments
@@ -67,6 +67,21 @@ def explain_boosted_scores(
     return explain.tree_contributions(labelled, model, f"{root}/model").select(KEY, "feature", "contribution", "rank", "log_odds")
 
 
+def surrogate_explanations(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, snapshot: _dt.datetime = DEFAULT_SNAPSHOT
+) -> DataFrame:
+    """Each customer's score in both trained models, explained by a linear stand-in, and how well that fits."""
+    root = out_dir or job_folder(spark, "surrogates")
+    target = segments.build_proxy_target_to(spark, tables_dir, f"{root}/target", snapshot)
+    labelled = read_table(spark, target.model_ready)
+    trained = train_models(spark, labelled, root)
+    found = []
+    for name, path in trained.model_paths.items():
+        effects = surrogate.surrogate_effects(labelled, models.RiskModel.load(spark, path))
+        found.append(effects.select(F.lit(name).alias("model"), KEY, "feature", "effect", "fit"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def backtest_risk_forecast(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, dates: tuple[_dt.datetime, ...] = DEFAULT_CUTOFFS
 ) -> DataFrame:
