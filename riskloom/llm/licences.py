@@ -1,14 +1,16 @@
 """Finding the licence of every file of a source tree.
 
 A file's SPDX identifier line names its licence. Without one, passages of the
-file are compared with licence notices by the cosine of their TF-IDF vectors. Only words of the notices can add to a cosine, so documents
-are weighed over that small vocabulary, with document frequencies counted over
-all files. A file without a notice of its own takes the licence of the nearest
+file are compared with licence notices by the cosine of their TF-IDF vectors.
+Only words of the notices can add to a cosine, so documents are weighed over that
+small vocabulary, with document frequencies counted over all files. A file without a notice of its own takes the licence of the nearest
 directory above it that has a licence file.
 
 A passage is a run of as many words as the notice has, across line ends, and
-names the same versions and variants as the notice; short notices must be met word for word. Of several notices
-the longest counts, as it says most. A licence file with other terms has the
+names the same versions and variants as the notice. Short notices must be met word
+for word, and a mere title counts only as a line of its own or after words that
+grant a licence, since texts also mention licences that they are not under. Of
+several notices the longest counts, as it says most. A licence file with other terms has the
 licence "unknown", which its directory passes on like any other. Files with null
 or blank text have no notice but inherit. Repeated rows get equal results; of several
 licence files in a directory the one that fits best counts, ties to the smaller
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -78,6 +81,8 @@ NOTICES = [
 MIN_COSINE = 0.7
 # Notices of fewer words must be met word for word.
 SHORT_WORDS = 8
+# What comes before a licence's title where it is granted.
+GRANTS = {("licensed", "under"), ("released", "under"), ("distributed", "under"), ("available", "under"), ("published", "under"), ("terms", "of")}
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 # Notice files may hold mere credits; these hold terms.
 TERMS_FILE = r"(?i)^(licen[cs]e|copying)([._-].*)?$"
@@ -113,6 +118,26 @@ def document_frequencies(files: DataFrame) -> tuple[int, dict[str, int]]:
     return counts.pop("", 0), counts
 
 
+def is_granted(words: list[str], start: int, length: int, lines: list[int]) -> bool:
+    """Whether the short notice at ``start`` gives a licence, rather than being mentioned.
+
+    ``lines`` has the number of the line that each word stands in.
+    """
+    end = start + length
+    title = words[start:end]
+    before = start - 1 if start and words[start - 1] in ("the", "a", "an") else start
+    if tuple(title[:2]) in GRANTS or title[0] == "this":
+        grant = start
+    elif tuple(words[max(0, before - 2) : before]) in GRANTS:
+        grant = before - 2
+    else:
+        after = words[end : bisect_right(lines, lines[end - 1])]
+        # Titles go with a short name or the date of the version.
+        whole = set(after) <= set(title) or (len(after) <= 3 and re.fullmatch(r"(19|20)\d\d", after[-1]))
+        return bool(whole) and (before == 0 or lines[before - 1] < lines[before])
+    return not {"not", "never", "no"}.intersection(words[max(0, grant - 3) : grant])
+
+
 class NoticeMatcher:
     """TF-IDF vectors of the notices, for comparing passages with."""
 
@@ -143,7 +168,9 @@ class NoticeMatcher:
         """The licence that ``text`` names and how close its notice is; other text is an unknown licence if it holds ``terms``."""
         if named := _SPDX.search(text):
             return named[1].rstrip("-"), 1.0
-        words = words_of(text)
+        by_line = [words_of(line) for line in text.splitlines()]
+        words = [word for line in by_line for word in line]
+        lines = [number for number, line in enumerate(by_line) for _ in line]
         places = {(number, max(0, i - at)) for i, word in enumerate(words) if word in self.telling for number, at in self.telling[word]}
         found = []
         for number, start in places:
@@ -153,7 +180,7 @@ class NoticeMatcher:
                 continue
             vector = self.vector(Counter(passage))
             cosine = sum(value * vector.get(word, 0.0) for word, value in notice.items())
-            if cosine >= (MIN_COSINE if length >= SHORT_WORDS else 1 - 1e-9):
+            if cosine >= MIN_COSINE if length >= SHORT_WORDS else cosine >= 1 - 1e-9 and is_granted(words, start, length, lines):
                 found.append((length, cosine, name))
         if found:
             _, cosine, name = max(found)

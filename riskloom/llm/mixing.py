@@ -33,6 +33,10 @@ from riskloom.llm import tables
 BLOCK_WORDS = 512
 # A shard of the mix holds about so many words.
 SHARD_WORDS = 50_000_000
+# A small mix has at least so many shards, for as many readers.
+MIN_SHARDS = 16
+# Slots that are listed together.
+SLOTS_PER_ROW = 1024
 # No source is repeated more often than this.
 MAX_PASSES = 3
 # Weights of the sources in code point order, repeating.
@@ -112,11 +116,15 @@ def place_documents(sized: DataFrame, plan: DataFrame) -> DataFrame:
 def mix_slots(plan: DataFrame, block_words: int, shard_words: int, seed: int) -> DataFrame:
     """The blocks of the mix: shard, source_no, slot, block, pass and the words taken from the block's start."""
     total = plan.agg(F.sum("source_size")).first()[0] or 0
-    shards = max(1, round(total / shard_words))
+    shards = max(MIN_SHARDS, round(total / shard_words))
 
     def draw(source: pa.Array, slots: pa.Array) -> pa.Array:
-        counts = [np.random.default_rng([seed, s]).multinomial(n, [1 / shards] * shards) for s, n in zip(source.to_pylist(), slots.to_pylist())]
-        return pa.array([c.tolist() for c in counts], pa.list_(pa.int64()))
+        """The slots of each source in each shard: shard, first slot and the slot after the last."""
+        found = []
+        for number, n in zip(source.to_pylist(), slots.to_pylist()):
+            ends = np.random.default_rng([seed, number]).multinomial(n, [1 / shards] * shards).cumsum().tolist()
+            found.append([{"shard": shard, "first": first, "end": end} for shard, (first, end) in enumerate(zip([0, *ends], ends)) if first < end])
+        return pa.array(found, pa.list_(pa.struct({"shard": pa.int32(), "first": pa.int64(), "end": pa.int64()})))
 
     def block(source: pa.Array, repeat: pa.Array, place: pa.Array, blocks: pa.Array) -> pa.Array:
         columns = [np.asarray(column).astype(np.int64) for column in (source, repeat, place, blocks)]
@@ -128,12 +136,11 @@ def mix_slots(plan: DataFrame, block_words: int, shard_words: int, seed: int) ->
     drawn = (
         plan.where("source_size > 0").withColumn("words", words).withColumn("per_pass", per_pass)
         .withColumn("slots", slots).where("slots > 0")
-        .withColumn("drawn", F.arrow_udf(draw, "array<bigint>")("source_no", "slots"))
-        .select("*", F.posexplode("drawn").alias("shard", "count"))
+        .select("*", F.inline(F.arrow_udf(draw, "array<struct<shard:int,first:bigint,end:bigint>>")("source_no", "slots")))
     )
-    earlier = F.expr("aggregate(slice(drawn, 1, shard), 0L, (a, b) -> a + b)")
-    rows = drawn.withColumn("first", earlier).where("count > 0").drop("drawn")
-    rows = rows.select("*", F.explode(F.expr("sequence(first, first + count - 1)")).alias("slot"))
+    # The slots of a large source are made in many tasks.
+    runs = drawn.select("*", F.explode(F.sequence("first", F.col("end") - 1, F.lit(SLOTS_PER_ROW))).alias("run")).repartition("source_no", "run")
+    rows = runs.select("*", F.explode(F.sequence("run", F.least(F.col("run") + SLOTS_PER_ROW, "end") - 1)).alias("slot"))
     rows = rows.withColumns({"pass": F.expr("slot div per_pass"), "place": F.expr("slot % per_pass"), "full": F.expr(f"source_size div {block_words}")})
     order = F.arrow_udf(block, "bigint")("source_no", "pass", "place", F.greatest("full", F.lit(1)))
     left = F.col("words") - F.col("pass") * F.col("source_size") - F.col("place") * block_words
@@ -200,16 +207,18 @@ def mixed_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
     """
     _, pieces = mix_sources(documents, key, text, source, **options)
     in_order = F.sort_array(F.collect_list(F.struct("pass", "first_word", "n_words")))
-    takes = pieces.groupBy(*(F.col(c).alias(f"_{c}") for c in ROW)).agg(in_order.alias("_takes"))
+    takes = pieces.groupBy(*(F.col(c).alias(f"taken_{c}") for c in ROW)).agg(in_order.alias("takes"))
 
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
         return pa.array([taken_text(value, [tuple(t.values()) for t in found]) for value, found in zip(texts.to_pylist(), lists.to_pylist())], pa.string())
 
-    numbered = documents.withColumn("_hash", row_hash(text, source))
-    numbered = numbered.withColumn("_number", F.row_number().over(Window.partitionBy(key, "_hash").orderBy("_hash")))
-    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_hash") == F.col("_row_hash")) & (F.col("_number") == F.col("_copy"))
-    joined = numbered.join(takes, same).withColumn(text, F.arrow_udf(cut, "string")(F.col(text).cast("string"), "_takes"))
-    return joined.select(*documents.columns)
+    # The documents' own columns are kept together, so that none clashes with those added here.
+    rows = documents.select(F.struct("*").alias("document"), F.col(key).alias("key"), row_hash(text, source).alias("row_hash"))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key", "row_hash").orderBy("row_hash")))
+    same = F.col("key").eqNullSafe(F.col("taken_key")) & (F.col("row_hash") == F.col("taken_row_hash")) & (F.col("copy") == F.col("taken_copy"))
+    own = F.col("document")
+    mixed = rows.join(takes, same).withColumn("mixed", F.arrow_udf(cut, "string")(own[text].cast("string"), "takes"))
+    return mixed.select(*[(F.col("mixed") if name == text else own[name]).alias(name) for name in documents.columns])
 
 
 def taken_text(text: str, takes: list[tuple[int, int, int]]) -> str:

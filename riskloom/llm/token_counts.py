@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm import tables
@@ -67,6 +67,19 @@ def tokens_per_piece(pieces: DataFrame, vocabulary: str) -> DataFrame:
     return pieces.withColumn("n_tokens", n_tokens("piece"))
 
 
+def most_frequent(pieces: DataFrame, limit: int) -> DataFrame:
+    """The most frequent pieces, at most ``limit``; pieces of equal frequency are taken all or not at all.
+
+    The least frequency is read off a table of frequencies, so that no task sends
+    pieces that another task's outnumber.
+    """
+    # Few frequencies are distinct: their sum is at most that of all pieces.
+    so_far = F.sum("pieces").over(Window.orderBy(F.desc("occurrences")))
+    sizes = pieces.groupBy("occurrences").agg(F.count("*").alias("pieces")).withColumn("so_far", so_far)
+    least = sizes.where(F.col("so_far") <= limit).agg(F.min("occurrences")).first()[0]
+    return pieces.where(F.col("occurrences") >= F.lit(least))
+
+
 def count_tokens(
     documents: DataFrame,
     vocabulary_file: str,
@@ -79,7 +92,7 @@ def count_tokens(
     pieces = tables.materialize(
         spark, tokens_per_piece(piece_frequencies(documents, text), read_vocabulary(vocabulary_file)), "piece-tokens"
     )
-    frequent = pieces.orderBy(F.desc("occurrences"), "piece").limit(frequent_pieces).select("piece", "n_tokens")
+    frequent = most_frequent(pieces, frequent_pieces).select("piece", "n_tokens")
     shared = spark.sparkContext.broadcast(dict(frequent.toPandas().itertuples(index=False)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -164,6 +164,44 @@ def test_mix_meets_targets_to_the_word(corpus):
     assert {r.doc_id: len(r.text.split()) for r in mixed} == dict(taken)
 
 
+def test_mix_of_many_shards_walks_each_source_in_order(corpus, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS_PER_ROW", 3)
+    documents = corpus([prose(11 * (i % 9), i) for i in range(80)], [["a", "b", "c"][i % 5 // 2] for i in range(80)])
+    placed, pieces = mixing.mix_sources(documents, block_words=16, shard_words=100, seed=3)
+    places, found = placed.collect(), pieces.collect()
+    want = Counter()
+    for number in range(3):
+        rows = [r for r in places if r.source_no == number]
+        owner = [r.key for r in sorted(rows, key=lambda r: (r.start, r.size)) for _ in range(r.size)]
+        full, left = len(owner) // 16, round(rows[0].target)
+        for repeat in range(mixing.MAX_PASSES):
+            seeds = np.full(full, (number * mixing.MAX_PASSES + repeat + 1) * 1_000_003 + 3)
+            for block in [*mixing.permuted(np.arange(full), np.full(full, full), seeds).tolist(), full]:
+                words = owner[block * 16 : block * 16 + 16][:left]
+                want.update((number, repeat, key) for key in words)
+                left -= len(words)
+    taken = Counter()
+    for piece in found:
+        taken[piece.source_no, piece["pass"], piece.key] += piece.n_words
+    assert taken == want
+    # Every slot lies in one shard, and the shards share the slots about evenly.
+    shards = {(piece.source_no, piece.slot): piece.shard for piece in found}
+    assert len(shards) == len({(piece.source_no, piece.slot, piece.shard) for piece in found})
+    assert len(set(shards.values())) > 10 and max(Counter(shards.values()).values()) < len(shards) / 4
+
+
+def test_own_columns_do_not_clash_in_the_mix(corpus):
+    documents = corpus([prose(40, 71), prose(40, 72)]).withColumns({name: F.lit(1) for name in ("_key", "row_hash", "copy", "takes", "a.b")})
+    mixed = mixing.mixed_documents(documents, block_words=16)
+    assert mixed.columns == documents.columns and mixed.count() == 2
+
+
+def test_frequent_pieces_are_taken_by_frequency(spark):
+    pieces = spark.createDataFrame([("a", 9), ("b", 5), ("c", 5), ("d", 2)], "piece string, occurrences long")
+    found = [{r.piece for r in token_counts.most_frequent(pieces, limit).collect()} for limit in (0, 1, 2, 3, 9)]
+    assert found == [set(), {"a"}, {"a"}, {"a", "b", "c"}, {"a", "b", "c", "d"}]
+
+
 def test_rows_of_missing_and_shared_ids_stay_apart(spark, corpus):
     texts = [prose(60, 31), prose(60, 32), prose(60, 33), prose(60, 34), prose(60, 34), None]
     documents = corpus(texts).withColumn("doc_id", F.expr("if(doc_id < 2, null, 7L)"))
@@ -252,6 +290,19 @@ def test_licences_by_identifier_title_and_wrapped_header(spark):
     }
 
 
+def test_mentioned_licences_do_not_count(spark):
+    files = [
+        ("a.txt", "We do not use the GNU General Public License version 3 here"), ("b.txt", "This tool checks whether the MIT License applies"),
+        ("c/LICENSE", "All rights reserved. See the MIT License for comparison."), ("c/x.py", "code"), ("d.txt", "It is not licensed under the MIT License."),
+        ("e.txt", "The MIT License (MIT)\n\nCopyright"), ("f.txt", "    GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n"),
+        ("g.txt", f"{prose(20, 61)} distributed under the terms of the MIT License {prose(20, 62)}"),
+    ]
+    rows = licences.find_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.licence for r in rows} == {
+        "a.txt": None, "b.txt": None, "c/LICENSE": "unknown", "c/x.py": "unknown", "d.txt": None, "e.txt": "MIT", "f.txt": "GPL-3.0", "g.txt": "MIT",
+    }
+
+
 def test_empty_tables(spark, corpus, scratch_dir):
     empty = corpus([])
     items = spark.createDataFrame([], "item_id long, text string")
