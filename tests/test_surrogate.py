@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from riskloom.operators import explain, models, surrogate
+from riskloom.plans import review
 
 NAMES = ["Recency", "Frequency", "Most_Used_Channel_a", "Most_Used_Channel_b", "Total_Value"]
 
@@ -79,3 +80,11 @@ def test_logistic_effects_are_the_contributions(table):
     most = surrogate.typical_values(table, NAMES)[2:4].index(1.0)
     typical = [r["CustomerId"] for r in table.where(f"{NAMES[2 + most]} = 1").collect()]
     assert np.allclose(found["effect"].xs("Most_Used_Channel", level=1)[typical], 0)
+
+
+def test_both_trained_models_are_explained(spark, sf0001, scratch_dir):
+    found = review.surrogate_explanations(spark, sf0001, scratch_dir).toPandas()
+    customers = spark.read.parquet(f"{scratch_dir}/target/model_ready").count()
+    assert found.groupby("model").size().to_dict() == {"logistic_regression": 9 * customers, "boosted_trees": 9 * customers}
+    assert np.allclose(found.loc[found["model"] == "logistic_regression", "fit"], 1)
+    assert found["fit"].between(0, 1).all() and found["effect"].notna().all()
