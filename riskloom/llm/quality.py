@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.names import column
 from riskloom.llm import tables
 
 # Labelled documents that the text model is fitted on, at most; taken in the order of a hash of their id.
@@ -159,7 +160,10 @@ def site_posteriors(scored: DataFrame, host: str, path: str, chance: str) -> Dat
 def judge_documents(
     documents: DataFrame, labels: DataFrame, good: Column, host: str = "source", path: str = "lang", threshold: float = 0.5
 ) -> DataFrame:
-    """Add text_quality, site_quality, quality (all between 0 and 1) and keep to the documents."""
+    """Add text_quality, site_quality, quality (all between 0 and 1) and keep to the documents.
+
+    Columns that the documents have of these names are replaced.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(fit_text_model(documents, labels, good))
 
     def score(texts: pa.Array) -> pa.Array:
@@ -170,13 +174,17 @@ def judge_documents(
             found[i] = 1 / (1 + np.exp(-odds))
         return pa.array(found, pa.float64())
 
-    scored = documents.withColumn("text_quality", F.arrow_udf(score, "double")(F.col("text").cast("string")))
-    sites = site_posteriors(scored.select(host, path, "text_quality").where("text_quality is not null"), host, path, "text_quality")
-    joined = scored.join(sites, F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")), "left")
+    kept = [name for name in documents.columns if name not in ("text_quality", "site_quality", "quality", "keep")]
+    scored = documents.select(
+        *[column(name).alias(f"own_{name}") for name in kept], column(host).alias("host"), column(path).alias("path"),
+        F.arrow_udf(score, "double")(F.col("text").cast("string")).alias("text_quality"),
+    )
+    sites = site_posteriors(scored.select("host", "path", "text_quality").where("text_quality is not null"), "host", "path", "text_quality")
+    joined = scored.join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")), "left")
     odds = logit(F.col("text_quality")) + logit(F.col("site_share")) - logit(F.col("overall_share"))
     quality = F.coalesce(1 / (1 + F.exp(-odds)), F.lit(0.0))
     return joined.select(
-        *documents.columns,
+        *[column(f"own_{name}").alias(name) for name in kept],
         "text_quality",
         F.col("site_share").alias("site_quality"),
         quality.alias("quality"),

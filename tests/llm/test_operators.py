@@ -196,6 +196,14 @@ def test_own_columns_do_not_clash_in_the_mix(corpus):
     assert mixed.columns == documents.columns and mixed.count() == 2
 
 
+def test_own_columns_do_not_clash_in_the_judgement(spark, corpus):
+    documents = corpus([prose(40, 73), None]).withColumns({name: F.lit("own") for name in ("_host", "host", "site_share", "keep", "a.b")})
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    judged = quality.judge_documents(documents, labels, F.col("quality") == 1)
+    assert [(r["_host"], r["host"], r["a.b"]) for r in judged.collect()] == [("own",) * 3] * 2
+    assert judged.where("keep or not keep").count() == 2
+
+
 def test_frequent_pieces_are_taken_by_frequency(spark):
     pieces = spark.createDataFrame([("a", 9), ("b", 5), ("c", 5), ("d", 2)], "piece string, occurrences long")
     found = [{r.piece for r in token_counts.most_frequent(pieces, limit).collect()} for limit in (0, 1, 2, 3, 9)]
