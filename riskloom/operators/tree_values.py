@@ -66,17 +66,22 @@ def path_shares(value: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return shares
 
 
-def read_leaves(spark: SparkSession, path: str, tree_weights: list[float]) -> Leaves:
-    """The leaves of a saved model; their values add up to the margin that the trees give."""
+def leaf_ranges(spark: SparkSession, path: str, tree_weights: list[float]) -> list[tuple[int, float, dict[int, tuple[float, float, float]]]]:
+    """Tree, value and ranges of every leaf of a saved model; the values of the leaves reached add up to the margin.
+
+    A range has its lower end (excluded), its upper end, and the share of
+    training rows that stayed on the leaf's path at the splits on that feature.
+    """
     nodes: dict[int, dict[int, tuple]] = {}
     # One row per node of the model.
     for tree, node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect():
         nodes.setdefault(tree, {})[node["id"]] = node
     leaves = []
 
-    def walk(tree: dict, node, ranges: dict[int, tuple[float, float, float]], scale: float) -> None:
+    def walk(number: int, node, ranges: dict[int, tuple[float, float, float]]) -> None:
+        tree = nodes[number]
         if node["leftChild"] < 0:
-            leaves.append((node["prediction"] * scale, ranges))
+            leaves.append((number, node["prediction"] * tree_weights[number], ranges))
             return
         split = node["split"]
         if split["numCategories"] >= 0:
@@ -85,10 +90,16 @@ def read_leaves(spark: SparkSession, path: str, tree_weights: list[float]) -> Le
         low, high, weight = ranges.get(feature, (-math.inf, math.inf, 1.0))
         for child, low, high in ((node["leftChild"], low, min(high, threshold)), (node["rightChild"], max(low, threshold), high)):
             taken = tree[child]["rawCount"] / node["rawCount"]
-            walk(tree, tree[child], {**ranges, feature: (low, high, weight * taken)}, scale)
+            walk(number, tree[child], {**ranges, feature: (low, high, weight * taken)})
 
-    for tree, members in nodes.items():
-        walk(members, members[0], {}, tree_weights[tree])
+    for number, members in nodes.items():
+        walk(number, members[0], {})
+    return leaves
+
+
+def read_leaves(spark: SparkSession, path: str, tree_weights: list[float]) -> Leaves:
+    """The leaves of a saved model; their values add up to the margin that the trees give."""
+    leaves = [(value, ranges) for _, value, ranges in leaf_ranges(spark, path, tree_weights)]
     width = max(1, *[len(ranges) for _, ranges in leaves])
     filled = [[*((f, *r) for f, r in ranges.items()), *[(0, -math.inf, math.inf, 1.0)] * (width - len(ranges))] for _, ranges in leaves]
     feature, low, high, weight = np.moveaxis(np.array(filled), 2, 0)

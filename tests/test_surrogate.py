@@ -88,3 +88,9 @@ def test_both_trained_models_are_explained(spark, sf0001, scratch_dir):
     assert found.groupby("model").size().to_dict() == {"logistic_regression": 9 * customers, "boosted_trees": 9 * customers}
     assert np.allclose(found.loc[found["model"] == "logistic_regression", "fit"], 1)
     assert found["fit"].between(0, 1).all() and found["effect"].notna().all()
+
+
+def test_variants_do_not_become_rows(table):
+    model = models.fit_boosted_trees(table, NAMES, maxIter=2, maxDepth=2)
+    plan = surrogate.surrogate_effects(table, model)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence" not in plan and "Aggregate" not in plan and plan.count("Generate") == 1
