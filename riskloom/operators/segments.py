@@ -95,7 +95,9 @@ def kmeans_restarts(
     and should be persisted by the caller, since every iteration scans it.
     """
     def fit(seed: int) -> Restart:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(points)
+        # Given a table that is not itself persisted, MLlib keeps the vectors ready
+        # for all iterations instead of decoding the persisted rows in each.
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(points.select("features"))
         s = model.summary
         return Restart(seed, model, float(s.trainingCost), list(s.clusterSizes), int(s.numIter))
 
