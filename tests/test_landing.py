@@ -88,3 +88,10 @@ def test_repaired_payments_leave_quarantine_once(spark, odd, scratch_dir):
         repaired = landing.repair_missing_customers(spark, odd, scratch_dir).count()
         clean, quarantine = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("clean", "quarantine"))
         assert repaired > 0 and (clean.count(), quarantine.count()) == (accepted + repaired, refused - repaired)
+
+
+def test_start_time_text_is_matched_once_per_row(spark, sf0001):
+    from riskloom.operators.ingest import classify_payments
+
+    plan = classify_payments(landing.load_payments(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[0-9]{4}-[0-9]{2}") == 1 and "regexp_replace" not in plan
