@@ -136,3 +136,10 @@ def test_missing_model_fails_clearly(spark, scratch_dir):
 
     with pytest.raises(MissingTableError):
         models.RiskModel.load(spark, os.path.join(scratch_dir, "nothing"))
+
+
+def test_fits_use_more_tasks_as_rows_grow(spark):
+    from riskloom.config import sized_partitions
+
+    table = spark.range(0, 10, numPartitions=12)
+    assert [sized_partitions(table, rows).rdd.getNumPartitions() for rows in (50_000, 400_000, 4_000_000)] == [1, 8, 12]
