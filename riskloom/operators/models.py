@@ -220,8 +220,9 @@ def fit_boosted_trees(train: DataFrame, features: list[str], label: str = "is_hi
     data = assemble(train, features).select("features", F.col(label).cast("double").alias("label"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Finding a row's node anew is cheaper in shallow trees than keeping it between levels.
         gbt = GBTClassifier(featuresCol="features", labelCol="label", lossType="logistic", seed=seed,
-                            cacheNodeIds=True, checkpointInterval=10, **settings)
+                            cacheNodeIds=False, checkpointInterval=10, **settings)
         model = gbt.fit(data)
     finally:
         data.unpersist()
