@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import job_folder
+from riskloom.config import job_folder, spread_rows
 from riskloom.functions.names import column
 from riskloom.operators.explain import feature_groups
 from riskloom.operators.models import RiskModel
@@ -164,6 +164,6 @@ def surrogate_effects(table: DataFrame, model: RiskModel, key: str = "CustomerId
         return pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1]).cast(pa.list_(pa.float64()))
 
     own = F.array(*[F.coalesce(column(name).cast("double"), F.lit(0.0)) for name in model.features])
-    found = table.select(key, F.arrow_udf(explained, "array<double>")(own).alias("found"))
+    found = spread_rows(table, key).select(key, F.arrow_udf(explained, "array<double>")(own).alias("found"))
     terms = F.array(*[F.struct(F.lit(name).alias("feature"), F.get("found", F.lit(i)).alias("effect")) for i, name in enumerate(groups, 1)])
     return found.select(key, F.get("found", F.lit(0)).alias("fit"), F.explode(terms).alias("term")).select(key, "term.feature", "term.effect", "fit")
