@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.config import spread_rows
 from riskloom.functions.names import column
 from riskloom.operators.features import CATEGORICAL_FEATURES
 from riskloom.operators.models import RiskModel
@@ -105,5 +106,5 @@ def tree_contributions(table: DataFrame, model: RiskModel, path: str, key: str =
         return pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1]).cast(pa.list_(pa.float64()))
 
     values = F.array(*[F.coalesce(column(name).cast("double"), F.lit(0.0)) for name in model.features])
-    found = table.select(key, F.arrow_udf(explained, "array<double>")(values).alias("found"))
+    found = spread_rows(table, key).select(key, F.arrow_udf(explained, "array<double>")(values).alias("found"))
     return _ranked(found, key, F.get("found", F.lit(0)), {name: F.get("found", F.lit(i)) for i, name in enumerate(groups, 1)})

@@ -66,3 +66,10 @@ def test_boosted_scores_add_up(spark, sf0001):
     assert (customers.size() == 9).all() and (customers["log_odds"].nunique() == 1).all()
     rest = customers["log_odds"].first() - customers["contribution"].sum()
     assert rest.max() - rest.min() < 1e-6
+
+
+def test_customers_are_explained_on_all_cores(spark):
+    from riskloom.config import spread_rows
+
+    table = spark.range(100).coalesce(1)
+    assert spread_rows(table, "id").rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
