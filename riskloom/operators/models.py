@@ -13,7 +13,7 @@
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,16 +32,17 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import DEFAULT_SEED
+from riskloom.config import DEFAULT_SEED, sized_partitions
 from riskloom.functions.names import column
+from riskloom.operators.logistic import fit_folds
 from riskloom.operators.metrics import roc_auc
 from riskloom.sources.tables import MissingTableError
 
 # Penalties searched when tuning logistic regression, in preference order for ties.
 DEFAULT_C_GRID = (0.01, 0.1, 1.0, 10.0)
 
-# Relative tolerance of the fold fits used only to compare penalties; the
-# refit of the chosen penalty runs to the default, tighter tolerance.
+# How far, relative to its objective, a fold fit used only to compare penalties
+# may be from its optimum before the last step.
 TUNING_TOL = 1e-6
 
 # Boosted-tree settings: 100 trees, depth 6, learning rate 0.3, as in common
@@ -173,33 +174,44 @@ def logistic_terms(spark: SparkSession, model: RiskModel) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def _fold_models(data: DataFrame, features: list[str], label: str, fits: list[tuple[float, int]]) -> list[RiskModel]:
+    """A scorecard for each (C, left-out fold), fitted on the other folds."""
+    counts = data.groupBy("fold").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("high")).collect()
+    cards, open_fits = {}, []
+    for c, k in fits:
+        rows = sum(r["rows"] for r in counts if r["fold"] != k)
+        high = sum(r["high"] for r in counts if r["fold"] != k)
+        if rows == 0:
+            raise ValueError("cannot fit logistic regression on no rows")
+        if 0 < high < rows:
+            open_fits.append((c, k))
+        else:
+            # With one class only, that class is certain.
+            cards[c, k] = [0.0] * len(features) + [math.inf if high else -math.inf]
+    if open_fits:
+        cards.update(zip(open_fits, fit_folds(data, features, label, open_fits, TUNING_TOL)))
+    return [scorecard("logistic_regression", features, list(cards[fit][:-1]), float(cards[fit][-1])) for fit in fits]
+
+
 def tune_logistic(folded: DataFrame, features: list[str], label: str = "is_high_risk",
-                  grid=DEFAULT_C_GRID, folds: int = 3, parallelism: int = 4) -> tuple[DataFrame, float]:
+                  grid=DEFAULT_C_GRID, folds: int = 3) -> tuple[DataFrame, float]:
     """Mean held-out ROC-AUC per C over the folds; returns (table, chosen C).
 
-    ``folded`` carries a ``fold`` column. Fits run concurrently; each uses the
-    row count of its own training folds when converting C.
+    ``folded`` carries a ``fold`` column. All fits share their passes over the rows.
     """
     spark = folded.sparkSession
-    data = folded.persist(StorageLevel.MEMORY_AND_DISK)
+    persisted = folded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sizes = {r["fold"]: r["n"] for r in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-        total = sum(sizes.values())
-
-        def one(task):
-            c, k = task
-            train = data.filter(F.col("fold") != k)
-            model = fit_logistic(train, features, label, C=c, rows=total - sizes.get(k, 0), tol=TUNING_TOL)
-            held = model.score(data.filter(F.col("fold") == k))
-            return held.select(F.lit(float(c)).alias("C"), "fold", label, "probability")
-
-        tasks = [(c, k) for c in grid for k in range(folds)]
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            held_out = reduce(DataFrame.unionByName, pool.map(one, tasks))
+        data = sized_partitions(persisted, persisted.count())
+        fits = [(float(c), k) for c in grid for k in range(folds)]
+        held_out = reduce(DataFrame.unionByName, [
+            model.score(data.filter(F.col("fold") == k)).select(F.lit(c).alias("C"), "fold", label, "probability")
+            for (c, k), model in zip(fits, _fold_models(data, features, label, fits))
+        ])
         # All fits are judged together, so ranking the scores takes one job and not one per fit.
         found = {(r["C"], r["fold"]): r["roc_auc"] for r in roc_auc(held_out, label, "probability", ["C", "fold"]).collect()}
     finally:
-        data.unpersist()
+        persisted.unpersist()
     means = []
     for c in grid:
         aucs = [found.get((float(c), k)) for k in range(folds)]

@@ -53,7 +53,7 @@ def fit_tuned_logistic(
     folded = materialize(spark, sampling.stratified_folds(train, 3, LABEL, KEY, seed), "folds")
     rows = folded.count()
     folded = sized_partitions(folded, rows)
-    tuning, best_c = models.tune_logistic(folded, feats, LABEL, c_grid, parallelism=len(c_grid) * 3)
+    tuning, best_c = models.tune_logistic(folded, feats, LABEL, c_grid)
     return tuning, models.fit_logistic(folded, feats, LABEL, C=best_c, rows=rows)
 
 

@@ -143,3 +143,21 @@ def test_fits_use_more_tasks_as_rows_grow(spark):
 
     table = spark.range(0, 10, numPartitions=12)
     assert [sized_partitions(table, rows).rdd.getNumPartitions() for rows in (50_000, 400_000, 4_000_000)] == [1, 8, 12]
+
+
+def test_tuning_takes_few_jobs(spark):
+    rows = [(f"c{i}", (i * 37 % 101) / 50 - 1, (i * 53 % 97) / 48 - 1, int(i * 37 % 101 > 40), i % 3) for i in range(300)]
+    folded = spark.createDataFrame(rows, "CustomerId string, a double, b double, is_high_risk int, fold int")
+    tracker = spark.sparkContext.statusTracker()
+    spark.range(1).count()
+    before = max(tracker.getJobIdsForGroup())
+    models.tune_logistic(folded, ["a", "b"])
+    spark.range(1).count()
+    assert max(tracker.getJobIdsForGroup()) - before < 100
+
+
+def test_tuning_with_one_class_left_to_learn_from(spark):
+    rows = [("a", 1.0, 1, 0), ("b", 2.0, 0, 0), ("c", 3.0, 0, 1), ("d", 4.0, 0, 2)]
+    folded = spark.createDataFrame(rows, "CustomerId string, a double, is_high_risk int, fold int")
+    table, chosen = models.tune_logistic(folded, ["a"])
+    assert chosen == 0.01 and table.where("mean_auc is not null").isEmpty()
