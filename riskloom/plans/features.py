@@ -55,13 +55,18 @@ class FeatureBuild:
 
 
 def build_customer_features_to(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, snapshot: _dt.datetime = DEFAULT_SNAPSHOT
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, snapshot: _dt.datetime = DEFAULT_SNAPSHOT,
+    clean: DataFrame | None = None,
 ) -> FeatureBuild:
     """Land payments, write the unscaled customer table, fit and save the
-    transform, and write the feature table; return where each went."""
+    transform, and write the feature table; return where each went.
+
+    ``clean`` gives accepted payments that have landed already, in place of those in ``tables_dir``.
+    """
     where = FeatureBuild(out_dir or job_folder(spark, "features"))
-    land_payments(spark, tables_dir, where.landing)
-    clean = ingest.read_landing_clean(spark, where.landing)
+    if clean is None:
+        land_payments(spark, tables_dir, where.landing)
+        clean = ingest.read_landing_clean(spark, where.landing)
     write_table(rfm.customer_rfm(clean, snapshot), where.customers, key="CustomerId")
     customers = read_table(spark, where.customers)
     model = fit_feature_model(customers)

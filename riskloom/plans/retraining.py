@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import job_folder, table_path
-from riskloom.operators import metrics, models, sampling
+from riskloom.config import job_folder
+from riskloom.operators import ingest, metrics, models, sampling
 from riskloom.plans import features, segments
 from riskloom.plans.customers import DEFAULT_CUTOFFS
-from riskloom.plans.landing import load_payments
+from riskloom.plans.landing import land_payments
 from riskloom.plans.training import KEY, LABEL, train_models
 from riskloom.sources.tables import read_table, write_table
 
@@ -25,16 +25,15 @@ def copy_version(spark: SparkSession, source: str, target: str) -> None:
     features.save_feature_model(features.load_feature_model(f"{source}/transform"), f"{target}/transform")
 
 
-def train_version(spark: SparkSession, tables_dir: str, root: str, date: _dt.datetime) -> None:
-    """Train on the payments landed before ``date``.
+def train_version(spark: SparkSession, tables_dir: str, clean: DataFrame, root: str, date: _dt.datetime) -> None:
+    """Train on those of the accepted payments that landed before ``date``.
 
     Leaves the better model under ``root``/model, its feature transform under
     ``root``/transform, and the unscaled rows and labels of the hold-out
     customers under ``root``/hold_out.
     """
-    landed = load_payments(spark, tables_dir).where(F.col("IngestedAt") < F.lit(date))
-    write_table(landed, table_path(f"{root}/known", "payments"))
-    target = segments.build_proxy_target_to(spark, f"{root}/known", f"{root}/target", date)
+    known = clean.where(F.col("IngestedAt") < F.lit(date))
+    target = segments.build_proxy_target_to(spark, tables_dir, f"{root}/target", date, clean=known)
     labelled = read_table(spark, target.model_ready)
     trained = train_models(spark, labelled, f"{root}/training")
     models.RiskModel.load(spark, trained.model_paths[trained.best]).save(spark, f"{root}/model")
@@ -68,8 +67,9 @@ def retrain_risk_model(
     """
     root = out_dir or job_folder(spark, "retraining")
     versions = {SAVED: f"{root}/{SAVED}", NEW: f"{root}/{NEW}"}
+    clean = ingest.read_landing_clean(spark, land_payments(spark, tables_dir, f"{root}/landing"))
     for folder, date in zip(versions.values(), dates):
-        train_version(spark, tables_dir, folder, date)
+        train_version(spark, tables_dir, clean, folder, date)
     compared = compare_versions(spark, versions, read_table(spark, f"{versions[NEW]}/hold_out"))
     write_table(compared, f"{root}/compared", key="version")
     compared = read_table(spark, f"{root}/compared")

@@ -98,11 +98,14 @@ class ProxyTarget:
 
 def build_proxy_target_to(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, snapshot: _dt.datetime = DEFAULT_SNAPSHOT,
-    seeds=segments.DEFAULT_SEEDS, max_iter: int = segments.DEFAULT_MAX_ITER,
+    seeds=segments.DEFAULT_SEEDS, max_iter: int = segments.DEFAULT_MAX_ITER, clean: DataFrame | None = None,
 ) -> ProxyTarget:
-    """Features, segments on four scaled columns, worst segment labelled, model-ready table written."""
+    """Features, segments on four scaled columns, worst segment labelled, model-ready table written.
+
+    ``clean`` gives accepted payments that have landed already, in place of those in ``tables_dir``.
+    """
     root = out_dir or job_folder(spark, "proxy_target")
-    built = features.build_customer_features_to(spark, tables_dir, f"{root}/features", snapshot)
+    built = features.build_customer_features_to(spark, tables_dir, f"{root}/features", snapshot, clean)
     customers = read_table(spark, built.customers)
     model = features.load_feature_model(built.transform)
     feature_cols = model.feature_names()
