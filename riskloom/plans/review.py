@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.config import DEFAULT_SNAPSHOT, job_folder, materialize, sized_partitions, table_path
-from riskloom.operators import explain, metrics, models, sampling, scoring, surrogate
+from riskloom.config import DEFAULT_SNAPSHOT, job_folder, materialize, sized_partitions
+from riskloom.operators import explain, ingest, metrics, models, sampling, scoring, surrogate
 from riskloom.plans import features, segments
 from riskloom.plans.customers import DEFAULT_CUTOFFS
-from riskloom.plans.landing import load_payments
+from riskloom.plans.landing import land_payments
 from riskloom.plans.scoring import load_requests
 from riskloom.plans.training import KEY, LABEL, feature_columns, fit_tuned_logistic, train_models
 from riskloom.sources.tables import read_table, write_table
@@ -88,16 +88,14 @@ def backtest_risk_forecast(
     """Forecast who is high risk at the last date from what was known at the date before.
 
     The model learns from features at the first date and labels at the second.
-    Each date has its own tables, from the payments landed before it only.
+    Payments are landed once; each date has its own tables, from those landed before it only.
     """
     root = out_dir or job_folder(spark, "backtest")
-    known = [f"{root}/known_{number}" for number in range(len(dates))]
-    for folder, date in zip(known, dates):
-        landed = load_payments(spark, tables_dir).where(F.col("IngestedAt") < F.lit(date))
-        write_table(landed, table_path(folder, "payments"))
-    first = features.build_customer_features_to(spark, known[0], f"{root}/first", dates[0])
-    second = segments.build_proxy_target_to(spark, known[1], f"{root}/second", dates[1])
-    third = segments.build_proxy_target_to(spark, known[2], f"{root}/third", dates[2])
+    clean = ingest.read_landing_clean(spark, land_payments(spark, tables_dir, f"{root}/landing"))
+    known = [clean.where(F.col("IngestedAt") < F.lit(date)) for date in dates]
+    first = features.build_customer_features_to(spark, tables_dir, f"{root}/first", dates[0], known[0])
+    second = segments.build_proxy_target_to(spark, tables_dir, f"{root}/second", dates[1], clean=known[1])
+    third = segments.build_proxy_target_to(spark, tables_dir, f"{root}/third", dates[2], clean=known[2])
 
     labels = read_table(spark, second.model_ready).select(KEY, LABEL)
     _, model = fit_tuned_logistic(spark, read_table(spark, first.features).join(labels, KEY))
