@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.config import prepare_session
 from riskloom.plans import customers, landing
 from tests.compare import assert_same, duckdb_result
 
@@ -95,3 +96,11 @@ def test_start_time_text_is_matched_once_per_row(spark, sf0001):
 
     plan = classify_payments(landing.load_payments(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("[0-9]{4}-[0-9]{2}") == 1 and "regexp_replace" not in plan
+
+
+def test_rows_are_not_sorted_by_outcome(spark):
+    """Sorting all payments only to part them in two would spill them to disk."""
+    prepare_session(spark)
+    spark.sql("CREATE TABLE parted_case (id BIGINT, outcome STRING) USING parquet PARTITIONED BY (outcome)")
+    plan = spark.sql("EXPLAIN INSERT INTO parted_case SELECT id, if(id < 5, 'clean', 'quarantine') FROM range(9)").first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
