@@ -32,10 +32,10 @@ def risk_score_bands(
     target = segments.build_proxy_target_to(spark, tables_dir, f"{root}/target", snapshot)
     labelled = read_table(spark, target.model_ready)
     trained = train_models(spark, labelled, root)
-    _, test = _hold_out_split(labelled)
     found = []
     for name, path in trained.model_paths.items():
-        bands = explain.risk_bands(models.RiskModel.load(spark, path).score(test), LABEL)
+        scored = models.RiskModel.load(spark, path).score(trained.hold_out).select(KEY, LABEL, "probability")
+        bands = explain.risk_bands(materialize(spark, scored, "hold_out_scores"), LABEL)
         found.append(bands.select(F.lit(name).alias("model"), "*"))
     return reduce(DataFrame.unionByName, found)
 

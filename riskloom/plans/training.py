@@ -31,7 +31,8 @@ def feature_columns(table: DataFrame) -> list[str]:
 
 def evaluate(model: models.RiskModel, test: DataFrame) -> DataFrame:
     """The five hold-out metrics of one model, with its name and settings."""
-    scored = model.score(test)
+    # Each metric reads the scores several times.
+    scored = materialize(test.sparkSession, model.score(test).select(LABEL, "prediction", "probability"), "hold_out_scores")
     row = metrics.classification_metrics(scored, label=LABEL, prediction="prediction", score="probability")
     return row.select(F.lit(model.name).alias("model"), F.lit(model.params).alias("params"), *metrics.METRIC_COLUMNS)
 
@@ -43,6 +44,7 @@ class TrainedModels:
     model_paths: dict
     best: str
     tuning: DataFrame
+    hold_out: DataFrame
 
 
 def fit_tuned_logistic(
@@ -91,7 +93,7 @@ def train_models(
     write_table(metrics.select_best_model(read_table(spark, metrics_path)), f"{root}/best_model", key="model")
     best = read_table(spark, f"{root}/best_model").first()["model"]
     log.info("best model on the hold-out: %s (logistic %s)", best, best_c)
-    return TrainedModels(root, metrics_path, paths, best, tuning)
+    return TrainedModels(root, metrics_path, paths, best, tuning, test)
 
 
 def train_risk_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -117,3 +117,14 @@ def test_request_tables_match_sql(spark, folder, request):
     tables = request.getfixturevalue(folder)
     assert_same(request_plans.validate_score_requests(spark, tables), duckdb_result(tables, request_plans.VALIDATE_SCORE_REQUESTS_SQL))
     assert_same(request_plans.align_request_features(spark, tables), duckdb_result(tables, request_plans.ALIGN_REQUEST_FEATURES_SQL))
+
+
+def test_training_hands_over_its_hold_out(spark, scratch_dir):
+    from riskloom.operators import sampling
+    from riskloom.plans import training
+
+    rows = [(f"c{i:03d}", float(i % 17), float(i), int(i % 3 == 0)) for i in range(90)]
+    table = spark.createDataFrame(rows, "CustomerId string, Recency double, Frequency double, is_high_risk int")
+    trained = training.train_models(spark, table, scratch_dir, c_grid=(1.0,), trees={"maxIter": 1})
+    expected = sampling.stratified_split(table).where("part = 'test'").select(*table.columns)
+    assert sorted(trained.hold_out.select(*table.columns).collect()) == sorted(expected.collect())
