@@ -135,6 +135,14 @@ def test_similar_lines_keep_the_first(corpus):
     assert [r.n_removed for r in rows] == [0, 1, 0, 1, 1]
 
 
+def test_shingles_are_cut_once(spark, capfd):
+    """Without a filter that cuts them beforehand, which would run on all lines of a join."""
+    lines = spark.createDataFrame([(1, prose(9, 13)), (2, prose(9, 14))], "id long, line string").repartition(2)
+    line_dedup.line_bands(lines, 10, 5).explain("extended")
+    optimized = capfd.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert "Generate explode" in optimized and "Filter" not in optimized
+
+
 @pytest.mark.parametrize("crowded", [1000, 3])
 def test_similar_lines_of_a_large_band_all_meet(spark, crowded):
     """Lines of one template, too different from each other, of which some have a near copy."""
